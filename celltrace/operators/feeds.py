@@ -122,9 +122,16 @@ def observations(feeds: Iterable[Feed], salt: str | None = None, time_filter: Co
     return feed_observations(feeds, salt, time_filter).dropDuplicates()
 
 
-def _feed_branch_sql(facts: str, cells: str, subscribers: str, sub_key: str, cell_key: str, tag: str) -> str:
+def _pseudonym_sql(key: str, salt: str | None) -> str:
+    text = f"{key}::varchar" if salt is None else f"'{salt}:' || {key}::varchar"
+    return f"('0x' || substr(sha256({text}), 1, 15))::bigint"
+
+
+def _feed_branch_sql(
+    facts: str, cells: str, subscribers: str, sub_key: str, cell_key: str, tag: str, salt: str | None
+) -> str:
     return f"""
-    select ('0x' || substr(sha256(f.{sub_key}::varchar), 1, 15))::bigint as USER_ID,
+    select {_pseudonym_sql('f.' + sub_key, salt)} as USER_ID,
            f.start_time_local as START_TIME_LOCAL,
            c.latitude as LATITUDE,
            c.longitude as LONGITUDE,
@@ -137,13 +144,17 @@ def _feed_branch_sql(facts: str, cells: str, subscribers: str, sub_key: str, cel
       and f.{sub_key} in (select mobsubs_id from {subscribers})"""
 
 
-# DuckDB statement of the observation table; UNION removes rows equal in all six columns.
-OBSERVATIONS_SQL = (
-    _feed_branch_sql("tdr_2g", "cells_2g", "subscribers_2g", "imsi_pr_fk", "first_cell_fk", "2g CP")
-    + "\n    union"
-    + _feed_branch_sql("tdr_3g", "cells_3g", "subscribers_3g", "imsi_fk", "sc_fk", "3g CP")
-    + "\n    union"
-    + _feed_branch_sql("up_sessions", "cells_up", "subscribers_up", "imsi_fk", "loc_fk", "UP - all")
-)
+def observations_sql(salt: str | None = None) -> str:
+    """DuckDB statement of the observation table; UNION removes rows equal in all six columns."""
+    return "\n    union".join(
+        [
+            _feed_branch_sql("tdr_2g", "cells_2g", "subscribers_2g", "imsi_pr_fk", "first_cell_fk", "2g CP", salt),
+            _feed_branch_sql("tdr_3g", "cells_3g", "subscribers_3g", "imsi_fk", "sc_fk", "3g CP", salt),
+            _feed_branch_sql("up_sessions", "cells_up", "subscribers_up", "imsi_fk", "loc_fk", "UP - all", salt),
+        ]
+    )
+
+
+OBSERVATIONS_SQL = observations_sql()
 
 OBSERVATION_EXTRACT_SQL = f"select * from ({OBSERVATIONS_SQL}) obs"

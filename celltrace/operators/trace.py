@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrace.functions import time_slot
-from celltrace.operators.feeds import OBSERVATIONS_SQL, feed_observations
+from celltrace.operators.feeds import OBSERVATIONS_SQL, feed_observations, observations_sql
 from celltrace.sources.feeds import Feed
 
 PICKS = ("rarest", "modal")
@@ -40,6 +40,14 @@ def _clustered_slotted_observations(
     return rows.repartition("USER_ID", "SLOT").dropDuplicates()
 
 
+def slotted_observations(
+    feeds: Iterable[Feed], salt: str | None = None, boundary: str = "strict", time_filter: Column | None = None
+) -> DataFrame:
+    """Every distinct observation with its time replaced by its slot start (rows not merged)."""
+    obs = _clustered_slotted_observations(feeds, salt, boundary, time_filter)
+    return obs.select("USER_ID", F.col("SLOT").alias("START_TIME_LOCAL"), *LOCATION, "TRANSACTION_TYPE", "TYPE")
+
+
 def location_counts_from_observations(obs: DataFrame, boundary: str = "strict") -> DataFrame:
     """Count distinct observations per (USER_ID, slot, LATITUDE, LONGITUDE) as N."""
     s = slotted(obs, boundary)
@@ -121,6 +129,15 @@ select USER_ID, START_TIME_LOCAL, LATITUDE, LONGITUDE
 from ({LOCATION_RANK_SQL}) r
 where RANK = 1"""
 
+
+
+def trace_sql(salt: str | None = None) -> str:
+    """DuckDB statement of the trace, optionally with salted pseudonyms."""
+    if salt is None:
+        return TRACE_SQL
+    return TRACE_SQL.replace(OBSERVATIONS_SQL, observations_sql(salt))
+
+
 TRACE_MODAL_SQL = f"""
 select USER_ID, START_TIME_LOCAL, LATITUDE, LONGITUDE
 from (

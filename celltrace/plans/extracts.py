@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from celltrace.functions import pseudonym
+from celltrace.operators import trace as trace_ops
 from celltrace.operators.feeds import observations
 from celltrace.operators.trace import trace
 from celltrace.plans.export import stage, write_counted
 from celltrace.plans.workspace import new_run_dir
 from celltrace.sources.schemas import OBSERVATIONS, TRACE
-from celltrace.sources.tables import read_feeds
+from celltrace.sources.feeds import FEED_SPECS
+from celltrace.sources.tables import read_feeds, read_table
 
 
 def run_trace_export(
@@ -72,3 +77,71 @@ DEFAULT_SALT = "trace-salt-2026"
 def salted_trace(spark: SparkSession, source_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """The trace with salted pseudonyms."""
     return trace(read_feeds(spark, source_dir), salt=salt)
+
+
+def _whole_minute(value: dt.datetime | str) -> dt.datetime:
+    t = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    if t.second or t.microsecond:
+        raise ValueError(f"window bounds must be whole minutes, got {t.isoformat()}")
+    return t
+
+
+def incremental_trace_window(
+    spark: SparkSession,
+    source_dir: str,
+    since: dt.datetime | str = "2026-04-06 00:00:00",
+    until: dt.datetime | str = "2026-04-13 00:00:00",
+) -> DataFrame:
+    """The trace of the slots in [since, until), reading only fact rows of that window.
+
+    A slot never crosses a minute, so with whole-minute bounds the trace of the window's
+    observations equals the window's rows of the full trace. The bound predicate reaches the
+    Parquet scans of all three feeds.
+    """
+    lo, hi = _whole_minute(since), _whole_minute(until)
+    if lo >= hi:
+        raise ValueError("since must be before until")
+    ts = F.col("start_time_local")
+    window = (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return trace(read_feeds(spark, source_dir), time_filter=window)
+
+
+def pseudonym_map(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each subscriber key of the three subscriber tables with its pseudonym."""
+    keys = None
+    for spec in FEED_SPECS:
+        ids = read_table(spark, source_dir, spec.subscribers).select(F.col("mobsubs_id").alias("MOBSUBS_ID"))
+        keys = ids if keys is None else keys.unionByName(ids)
+    keys = keys.where(F.col("MOBSUBS_ID").isNotNull()).distinct()
+    return keys.select("MOBSUBS_ID", pseudonym("MOBSUBS_ID").alias("USER_ID"))
+
+
+def slotted_observations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct observation with its time replaced by its slot start."""
+    return trace_ops.slotted_observations(read_feeds(spark, source_dir))
+
+
+def location_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations per user, slot and location."""
+    return trace_ops.location_counts(read_feeds(spark, source_dir))
+
+
+def location_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every location of each user's slot ranked from rarest to commonest."""
+    return trace_ops.rank_locations(trace_ops.location_counts(read_feeds(spark, source_dir)))
+
+
+# --- DuckDB statements of the same results -------------------------------------------------
+
+INCREMENTAL_TRACE_WINDOW_SQL = f"""
+select * from ({trace_ops.TRACE_SQL}) t
+where START_TIME_LOCAL >= timestamp '2026-04-06 00:00:00' and START_TIME_LOCAL < timestamp '2026-04-13 00:00:00'"""
+
+PSEUDONYM_MAP_SQL = """
+select MOBSUBS_ID, ('0x' || substr(sha256(MOBSUBS_ID::varchar), 1, 15))::bigint as USER_ID
+from (select mobsubs_id as MOBSUBS_ID from subscribers_2g
+      union select mobsubs_id from subscribers_3g
+      union select mobsubs_id from subscribers_up) s
+where MOBSUBS_ID is not null"""
+
+SALTED_TRACE_SQL = trace_ops.trace_sql(DEFAULT_SALT)
