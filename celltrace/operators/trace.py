@@ -166,3 +166,57 @@ from (
   from counts
 ) r
 where RANK = 1"""
+
+
+def slot_contention(feeds: Iterable[Feed]) -> DataFrame:
+    """One row summarizing how often the per-slot choice matters.
+
+    Computed in the trace's own partitioning: the per-location counts also count observations
+    at exactly second 30, a window over (user, slot) adds the smallest count, and two
+    aggregations fold slots into the single summary row.
+    """
+    obs = _clustered_slotted_observations(feeds, None, "strict", None)
+    boundary = (F.extract(F.lit("SECOND"), F.col("START_TIME_LOCAL")) == 30).cast("int")
+    counts = obs.groupBy("USER_ID", "SLOT", *LOCATION).agg(
+        F.count(F.lit(1)).alias("N"), F.sum(boundary).alias("_b")
+    )
+    w = Window.partitionBy("USER_ID", "SLOT")
+    counts = counts.withColumn("_min_n", F.min("N").over(w))
+    lon_key = [F.col("LONGITUDE").isNull(), F.col("LONGITUDE")]
+    slots = counts.groupBy("USER_ID", "SLOT").agg(
+        F.count(F.lit(1)).alias("_locations"),
+        F.sum((F.col("N") == F.col("_min_n")).cast("int")).alias("_at_min"),
+        F.sum("_b").alias("_b"),
+        F.min(F.struct(F.col("N"), F.col("LATITUDE"), *lon_key)).alias("_rare"),
+        F.min(F.struct(-F.col("N"), F.col("LATITUDE"), *lon_key)).alias("_modal"),
+    )
+    differ = (F.col("_rare.LATITUDE") != F.col("_modal.LATITUDE")) | ~F.col("_rare.LONGITUDE").eqNullSafe(
+        F.col("_modal.LONGITUDE")
+    )
+
+    def count_if(cond: Column) -> Column:
+        return F.sum(cond.cast("int")).cast("bigint")
+
+    return slots.agg(
+        F.count(F.lit(1)).alias("TRACE_ROWS"),
+        count_if(F.col("_locations") >= 2).alias("CONTESTED_SLOTS"),
+        count_if(F.col("_at_min") >= 2).alias("TIED_SLOTS"),
+        count_if(differ).alias("RARE_MODAL_DIFFER"),
+        count_if(F.col("_rare.LONGITUDE").isNull()).alias("NULL_LONGITUDE_ROWS"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("BOUNDARY_OBSERVATIONS"),
+    )
+
+
+SLOT_CONTENTION_REPORT_SQL = f"""
+with c as ({LOCATION_COUNTS_SQL}),
+s as (select USER_ID, START_TIME_LOCAL, count(*) as locs,
+             count(*) filter (where N = (select min(N) from c c2 where c2.USER_ID = c.USER_ID and c2.START_TIME_LOCAL = c.START_TIME_LOCAL)) as at_min
+      from c group by 1, 2),
+r as ({TRACE_SQL}), m as ({TRACE_MODAL_SQL})
+select (select count(*) from r) as TRACE_ROWS,
+       (select count(*) from s where locs >= 2) as CONTESTED_SLOTS,
+       (select count(*) from s where at_min >= 2) as TIED_SLOTS,
+       (select count(*) from r join m using (USER_ID, START_TIME_LOCAL)
+         where not (r.LATITUDE = m.LATITUDE and r.LONGITUDE is not distinct from m.LONGITUDE)) as RARE_MODAL_DIFFER,
+       (select count(*) from r where LONGITUDE is null) as NULL_LONGITUDE_ROWS,
+       (select count(*) from ({OBSERVATIONS_SQL}) o where extract(microsecond from START_TIME_LOCAL) = 30000000) as BOUNDARY_OBSERVATIONS"""

@@ -226,3 +226,59 @@ select LATITUDE, LONGITUDE, cast(START_TIME_LOCAL as date) as DAY, coalesce(SUBS
        count(distinct t.USER_ID) as USERS
 from {_T} left join latest l on t.USER_ID = l.USER_ID
 group by all"""
+
+
+def co_location_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.colocation import co_location_pairs as pairs
+
+    return pairs(_trace(spark, source_dir))
+
+
+def co_location_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.colocation import co_location_pairs as pairs, connected_components
+
+    edges = pairs(_trace(spark, source_dir)).select(F.col("USER_A").alias("a"), F.col("USER_B").alias("b"))
+    return connected_components(edges)
+
+
+CO_LOCATION_PAIRS_SQL = f"""
+select a.USER_ID as USER_A, b.USER_ID as USER_B, count(*) as SHARED_SLOTS
+from ({TRACE_SQL}) a join ({TRACE_SQL}) b
+  on a.START_TIME_LOCAL = b.START_TIME_LOCAL and a.LATITUDE = b.LATITUDE
+ and a.LONGITUDE is not distinct from b.LONGITUDE and a.USER_ID < b.USER_ID
+group by all having count(*) >= 2"""
+
+CO_LOCATION_COMPONENTS_SQL = f"""
+with recursive e as (
+  select USER_A as a, USER_B as b from ({CO_LOCATION_PAIRS_SQL}) p
+  union all select USER_B, USER_A from ({CO_LOCATION_PAIRS_SQL}) p
+), reach(node, comp) as (
+  select a, a from e
+  union
+  select e.b, reach.comp from reach join e on e.a = reach.node
+), labels as (select node as USER_ID, min(comp) as COMPONENT_ID from reach group by node)
+select USER_ID, COMPONENT_ID, count(*) over (partition by COMPONENT_ID) as COMPONENT_SIZE from labels"""
+
+
+def slot_contention_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.trace import slot_contention
+
+    return slot_contention(read_feeds(spark, source_dir))
+
+
+def approx_location_hourly_presence(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.sketches import approx_hourly_presence
+
+    return approx_hourly_presence(_trace(spark, source_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators import sketches
+
+    return sketches.approx_daily_active_users(observations(read_feeds(spark, source_dir)))
+
+
+def observations_per_user_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.sketches import per_user_quantiles
+
+    return per_user_quantiles(observations(read_feeds(spark, source_dir)))
