@@ -33,24 +33,36 @@ def _presence(trace: DataFrame) -> DataFrame:
     )
 
 
-def shared_slots(trace: DataFrame, block_size: int = 1024) -> DataFrame:
-    """Every pair USER_A < USER_B with the number of (slot, location) groups they share."""
-    p = _presence(trace)
-    sizes = p.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_size"))
-    p = p.join(sizes, list(GROUP)).withColumn("_blocks", F.ceil(F.col("_size") / F.lit(block_size)).cast("int"))
-    p = p.withColumn("_block", F.pmod(F.xxhash64("USER_ID"), F.col("_blocks")).cast("int"))
+def pairs_within_groups(df: DataFrame, group_cols: list[str], id_col: str, block_size: int = 1024) -> DataFrame:
+    """Every unordered pair of distinct ids that share a group, once per group, as (_u, _v, groups).
+
+    Groups larger than ``block_size`` are split into hash blocks and joined block pair by block
+    pair, so the work of one join key is bounded by ``block_size``² however large a group is.
+    ``df`` must hold each (group, id) at most once.
+    """
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    p = df.join(sizes, group_cols).withColumn("_blocks", F.ceil(F.col("_size") / F.lit(block_size)).cast("int"))
+    p = p.withColumn("_block", F.pmod(F.xxhash64(id_col), F.col("_blocks")).cast("int"))
     left = p.select(
-        *GROUP, F.col("USER_ID").alias("_u"), F.col("_block").alias("_lo"),
+        *group_cols, F.col(id_col).alias("_u"), F.col("_block").alias("_lo"),
         F.explode(F.sequence(F.col("_block"), F.col("_blocks") - 1)).alias("_hi"),
     )
     right = p.select(
-        *GROUP, F.col("USER_ID").alias("_v"), F.col("_block").alias("_hi"),
+        *group_cols, F.col(id_col).alias("_v"), F.col("_block").alias("_hi"),
         F.explode(F.sequence(F.lit(0), F.col("_block"))).alias("_lo"),
     )
-    pairs = left.join(right, [*GROUP, "_lo", "_hi"]).where((F.col("_lo") < F.col("_hi")) | (F.col("_u") < F.col("_v")))
-    return pairs.groupBy(
-        F.least("_u", "_v").alias("USER_A"), F.greatest("_u", "_v").alias("USER_B")
-    ).agg(F.count(F.lit(1)).alias("SHARED_SLOTS"))
+    pairs = left.join(right, [*group_cols, "_lo", "_hi"]).where(
+        ((F.col("_lo") < F.col("_hi")) & (F.col("_u") != F.col("_v"))) | (F.col("_u") < F.col("_v"))
+    )
+    return pairs.select(F.least("_u", "_v").alias("_u"), F.greatest("_u", "_v").alias("_v"), *group_cols)
+
+
+def shared_slots(trace: DataFrame, block_size: int = 1024) -> DataFrame:
+    """Every pair USER_A < USER_B with the number of (slot, location) groups they share."""
+    pairs = pairs_within_groups(_presence(trace), list(GROUP), "USER_ID", block_size)
+    return pairs.groupBy(F.col("_u").alias("USER_A"), F.col("_v").alias("USER_B")).agg(
+        F.count(F.lit(1)).alias("SHARED_SLOTS")
+    )
 
 
 def co_location_pairs(trace: DataFrame, min_shared: int = 2, block_size: int = 1024) -> DataFrame:

@@ -282,3 +282,15 @@ def observations_per_user_quantiles(spark: SparkSession, source_dir: str) -> Dat
     from celltrace.operators.sketches import per_user_quantiles
 
     return per_user_quantiles(observations(read_feeds(spark, source_dir)))
+
+
+def similar_users_minhash(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.similarity import similar_users
+
+    return similar_users(_trace(spark, source_dir))
+
+
+def trace_unicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from celltrace.operators.reidentification import unicity
+
+    return unicity(_trace(spark, source_dir))
