@@ -292,3 +292,22 @@ s as (select FEED, CELL_KEY,
 select FEED, CELL_KEY as FROM_CELL, NEXT_CELL as TO_CELL, count(*) as TRANSITIONS
 from s where NEXT_TIME is not null and NEXT_TIME <= START_TIME_LOCAL + interval 60 second and NEXT_CELL <> CELL_KEY
 group by all"""
+
+
+def session_window_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internet activity bursts separated by more than 30 minutes of silence."""
+    from celltrace.operators.sessions import internet_bursts
+
+    return internet_bursts(q.first_sessions(read_feed(spark, source_dir, FEED_UP)))
+
+
+SESSION_WINDOW_ACTIVITY_SQL = f"""
+with s as (select * from ({_FIRST_SESSIONS_SQL}) f where imsi_fk is not null and start_time_local is not null),
+m as (select *, case when lag(start_time_local) over w is null
+                       or start_time_local > lag(start_time_local) over w + interval 30 minute then 1 else 0 end as new_burst
+      from s window w as (partition by imsi_fk order by start_time_local)),
+b as (select *, sum(new_burst) over (partition by imsi_fk order by start_time_local
+                                      rows between unbounded preceding and current row) as burst from m)
+select imsi_fk as IMSI_FK, min(start_time_local) as SESSION_START, max(start_time_local) as SESSION_END,
+       count(*) as RECORDS, sum(bytes_up) as BYTES_UP, sum(bytes_down) as BYTES_DOWN
+from b group by imsi_fk, burst"""

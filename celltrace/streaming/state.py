@@ -1,0 +1,70 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function sees the new rows of one key in a micro-batch together with the key's state and
+emits rows only when the key's result changes. State is kept by Spark's state store and
+checkpointed with the query; the number of keys grows with the data, so a RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) suits large deployments.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+SLOT_PICK_STATE = "seen string, pick string"
+SLOT_PICK_OUTPUT = "USER_ID bigint, START_TIME_LOCAL timestamp_ntz, LATITUDE double, LONGITUDE double"
+
+
+def _loc_order(item):
+    (lat, lon), n = item
+    return (n, lat, lon is None, 0.0 if lon is None else lon)
+
+
+def slot_pick(key, batches, state):
+    """Keep the distinct observations of one (user, slot) and emit its rarest location when it changes.
+
+    An observation is identified by (time, latitude, longitude, transaction type, feed), so a
+    repeated or re-delivered record adds nothing, and a late record, however late, is counted.
+    """
+    seen, pick = (set(json.loads(state.get[0])), state.get[1]) if state.exists else (set(), None)
+    for pdf in batches:
+        for t, lat, lon, tt, tag in zip(pdf.START_TIME_LOCAL, pdf.LATITUDE, pdf.LONGITUDE, pdf.TRANSACTION_TYPE, pdf.TYPE):
+            lon = None if pd.isna(lon) else float(lon)
+            tt = None if pd.isna(tt) else int(tt)
+            seen.add(json.dumps([pd.Timestamp(t).isoformat(), float(lat), lon, tt, tag]))
+    counts: dict[tuple, int] = {}
+    for item in seen:
+        _, lat, lon, _, _ = json.loads(item)
+        counts[(lat, lon)] = counts.get((lat, lon), 0) + 1
+    (lat, lon), _ = min(counts.items(), key=_loc_order)
+    new_pick = json.dumps([lat, lon])
+    state.update((json.dumps(sorted(seen)), new_pick))
+    if new_pick != pick:
+        user, slot = key
+        yield pd.DataFrame(
+            {"USER_ID": [user], "START_TIME_LOCAL": [pd.Timestamp(slot)], "LATITUDE": [lat], "LONGITUDE": [lon]}
+        ).astype({"LONGITUDE": "float64"})
+
+
+FIRST_DELIVERY_STATE = "emitted boolean"
+
+
+def first_delivery(order: list[str]):
+    """Emit the first delivery of each key once: the least row of its first micro-batch by ``order``
+    (nulls last), and nothing for later deliveries."""
+
+    def run(key, batches, state):
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True)
+        best = rows.sort_values(order, na_position="last", kind="mergesort").head(1)
+        state.update((True,))
+        yield best
+
+    return run
