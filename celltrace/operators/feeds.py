@@ -68,6 +68,15 @@ def known_subscribers(feed: Feed) -> DataFrame:
     return feed.subscribers.select("mobsubs_id").where(F.col("mobsubs_id").isNotNull()).dropDuplicates()
 
 
+def subscriber_pseudonyms(feed: Feed, salt: str | None = None) -> DataFrame:
+    """Each distinct subscriber key of the feed with its pseudonym.
+
+    Hashing once per subscriber instead of once per fact row keeps SHA-256 off the hot path:
+    there are orders of magnitude fewer subscribers than records.
+    """
+    return known_subscribers(feed).select("mobsubs_id", pseudonym("mobsubs_id", salt).alias("USER_ID"))
+
+
 def conform(
     feed: Feed,
     salt: str | None = None,
@@ -77,8 +86,10 @@ def conform(
 
     The two dimension lookups are equi-joins whose strategy Spark picks from table sizes: the
     bounded cell table is broadcast when its size estimate is under the broadcast threshold, and
-    the subscriber check is a semi-join, so only keys travel and a large subscriber table falls
-    back to a shuffle join (with adaptive skew splitting for hot subscriber keys).
+    the subscriber lookup joins the deduplicated (key, pseudonym) map, so only two longs per
+    subscriber travel; a large subscriber table falls back to a shuffle join, with adaptive skew
+    splitting for hot subscriber keys. The map has one row per key, so the join never
+    multiplies fact rows, and it replaces the key by its pseudonym.
     ``time_filter`` is a predicate on ``start_time_local``; it is applied before the joins so it
     reaches the Parquet scan.
     """
@@ -92,12 +103,10 @@ def conform(
         sub.alias("_sub"), cell.alias("_cell"), ts.alias("START_TIME_LOCAL"), f.drt_fk.alias("TRANSACTION_TYPE")
     )
     cells = located_cells(feed)
-    subs = known_subscribers(feed)
-    joined = facts.join(cells, facts._cell == cells.cell_id, "inner").join(
-        subs, facts._sub == subs.mobsubs_id, "left_semi"
-    )
+    subs = subscriber_pseudonyms(feed, salt)
+    joined = facts.join(cells, facts._cell == cells.cell_id, "inner").join(subs, facts._sub == subs.mobsubs_id, "inner")
     return joined.select(
-        pseudonym(F.col("_sub"), salt).alias("USER_ID"),
+        F.col("USER_ID"),
         F.col("START_TIME_LOCAL"),
         F.col("latitude").alias("LATITUDE"),
         F.col("longitude").alias("LONGITUDE"),

@@ -1,9 +1,11 @@
 """Staging exports: write a result clustered by user and report how many rows were written.
 
-Rows are range-partitioned on (USER_ID, START_TIME_LOCAL) and sorted within each file, so a
-user's rows sit together and each file covers a narrow id range (tight Parquet statistics for
-user look-ups). Range partitioning also splits a user with very many rows across several files
-instead of sending them all to one task, as hashing on the user alone would.
+Two clusterings are offered. ``hash`` sends all rows of a user to one file, sorted by time; it
+needs no sampling pass and suits the trace, which holds at most one row per user and 30-second
+slot, so no user can outgrow a task. ``range`` range-partitions on (USER_ID, START_TIME_LOCAL),
+which keeps a user's rows contiguous while splitting a user with very many rows over several
+files; it suits the full-resolution observations, whose rows per user are unbounded, at the cost
+of a sampling pass.
 
 The row count comes from the write itself through ``DataFrame.observe``, not from a second scan.
 """
@@ -16,14 +18,24 @@ from pyspark.sql import functions as F
 CLUSTER_COLUMNS = ("USER_ID", "START_TIME_LOCAL")
 
 
-def _clustered(df: DataFrame, cluster_by: tuple[str, ...]) -> DataFrame:
-    return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+def _clustered(df: DataFrame, cluster_by: tuple[str, ...], method: str) -> DataFrame:
+    if method == "hash":
+        return df.repartition(cluster_by[0]).sortWithinPartitions(*cluster_by)
+    if method == "range":
+        return df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    raise ValueError(f"method must be 'hash' or 'range', got {method!r}")
 
 
-def write_counted(df: DataFrame, path: str, cluster_by: tuple[str, ...] = CLUSTER_COLUMNS, mode: str = "overwrite") -> int:
+def write_counted(
+    df: DataFrame,
+    path: str,
+    cluster_by: tuple[str, ...] = CLUSTER_COLUMNS,
+    mode: str = "overwrite",
+    method: str = "hash",
+) -> int:
     """Write ``df`` as Parquet clustered by ``cluster_by`` and return the rows written."""
     observation = Observation("export")
-    counted = _clustered(df, cluster_by).observe(observation, F.count(F.lit(1)).alias("rows"))
+    counted = _clustered(df, cluster_by, method).observe(observation, F.count(F.lit(1)).alias("rows"))
     counted.write.mode(mode).parquet(path)
     return int(observation.get["rows"])
 

@@ -182,6 +182,25 @@ def touched_dates(batch: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in batch.select(day_of("START_TIME_LOCAL")).distinct().collect() if r[0] is not None)
 
 
+def batch_profile(batch: DataFrame, keys=("USER_ID", "START_TIME_LOCAL")) -> tuple[list[dt.date], int]:
+    """The slot dates of a batch and the largest number of rows sharing one non-null key, in one job.
+
+    Rows are counted per key, then folded per date; only one row per calendar date reaches the
+    driver.
+    """
+    per_key = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    non_null = F.lit(True)
+    for k in keys:
+        non_null = non_null & F.col(k).isNotNull()
+    per_date = (
+        per_key.where(F.col("START_TIME_LOCAL").isNotNull())
+        .groupBy(day_of("START_TIME_LOCAL").alias("_d"))
+        .agg(F.max(F.when(non_null, F.col("_n"))).alias("_max"))
+        .collect()
+    )
+    return sorted(r["_d"] for r in per_date), max([r["_max"] or 0 for r in per_date] + [0])
+
+
 def dates_filter(dates: Iterable[dt.date]):
     """Partition filter on SLOT_DATE, so only the folders of these dates are read."""
     return F.col(PARTITION).isin([F.lit(d) for d in dates])

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from celltrace.operators.history import preview, require_unique_keys, upsert
+from celltrace.operators.history import DuplicateKeyError, preview, upsert
 from celltrace.operators.trace import trace
 from celltrace.plans.export import stage
-from celltrace.plans.history_store import HistoryStore, dates_filter, touched_dates
+from celltrace.plans.history_store import HistoryStore, batch_profile, dates_filter
 from celltrace.sources.feeds import Feed
 from celltrace.sources.schemas import TRACE
 
@@ -34,11 +34,12 @@ def upsert_staged(spark: SparkSession, staging_dir: str, history_root: str) -> R
     store = HistoryStore(spark, history_root)
     restored = store.recover()
     batch = spark.read.schema(TRACE).parquet(staging_dir)
-    require_unique_keys(batch)
+    dates, most_rows_per_key = batch_profile(batch)
+    if most_rows_per_key > 1:
+        raise DuplicateKeyError("the batch repeats a non-null (USER_ID, START_TIME_LOCAL) key")
     if not store.exists():
         store.first_load(batch)
         return RefreshResult(-1, store.dates(), restored, True, preview(store.read_trace()))
-    dates = touched_dates(batch)
     if not dates:
         return RefreshResult(0, [], restored, False, preview(store.read_trace()))
     current = store.read().where(dates_filter(dates)).select(*batch.columns)

@@ -105,6 +105,17 @@ OBSERVATIONS = _schema(
     ("TYPE", StringType()),
 )
 
+# Fact rows of any feed under common names.
+RECORDS = _schema(
+    ("FEED", StringType()),
+    ("RECORD_ID", LongType()),
+    ("SUBSCRIBER_KEY", LongType()),
+    ("CELL_KEY", LongType()),
+    ("START_TIME_LOCAL", TimestampNTZType()),
+    ("DRT_FK", LongType()),
+    ("LOADED_AT", TimestampNTZType()),
+)
+
 TABLE_SCHEMAS: dict[str, StructType] = {
     "tdr_2g": TDR_2G,
     "tdr_3g": TDR_3G,

@@ -8,7 +8,7 @@ runs; ``start`` returns the running query for continuous operation.
 - ``observation_dedup``: distinct observations, each emitted once (state: every observation key).
 - ``slot_picks``: the rarest location of each (user, slot), re-emitted whenever late records
   change it (state: the distinct observations of each slot).
-- ``first_deliveries``: the first delivery of each record id (state: one flag per record id).
+- ``first_deliveries``: the first delivery of each record id (state: one row per record id).
 - ``cell_hour_load``: distinct record ids per cell and hour (state: distinct keys; counts are
   added per micro-batch in an exactly-once log).
 """
@@ -32,10 +32,6 @@ from celltrace.streaming import state as st
 from celltrace.streaming.sinks import BatchLog
 
 RECORD_ORDER = ["LOADED_AT", "START_TIME_LOCAL", "CELL_KEY", "SUBSCRIBER_KEY", "DRT_FK"]
-RECORD_OUTPUT = (
-    "FEED string, RECORD_ID bigint, SUBSCRIBER_KEY bigint, CELL_KEY bigint, "
-    "START_TIME_LOCAL timestamp_ntz, DRT_FK bigint, LOADED_AT timestamp_ntz"
-)
 SESSION_ORDER = ["loaded_at", "start_time_local", "loc_fk", "imsi_fk", "apn", "bytes_up", "bytes_down"]
 
 
@@ -137,31 +133,56 @@ def history_upsert_stream(
 
 # -- first deliveries -----------------------------------------------------------------------
 
-def first_deliveries(feeds: Sequence[Feed], output_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    """Append the first delivery of each (feed, record id) once, in arrival order."""
+def _nulls_last(cols: Sequence[str]) -> list:
+    out = []
+    for c in cols:
+        out += [F.col(c).isNull(), F.col(c)]
+    return out
+
+
+def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Streaming aggregation keeping, per key, the least row by ``order`` (nulls last).
+
+    The minimum of a struct is a JVM aggregate whose state holds one row per key; in update mode
+    a micro-batch emits the keys it touched with their current first row.
+    """
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    best = F.min(F.struct(*_nulls_last(order), *[F.col(c) for c in rest])).alias("_best")
+    agg = rows.groupBy(*keys).agg(best)
+    fields = [f"_best.`{c}`" for c in [*order, *rest]]
+    picked = agg.select(*keys, *[F.col(f).alias(c) for f, c in zip(fields, [*order, *rest])])
+    return picked.select(*rows.columns)
+
+
+def first_deliveries(feeds: Sequence[Feed], log_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """The first delivery of each (feed, record id): least load time, then time, cell, subscriber."""
     rec = all_records(feeds)
-    firsts = rec.groupBy("FEED", "RECORD_ID").applyInPandasWithState(
-        st.first_delivery(RECORD_ORDER), RECORD_OUTPUT, st.FIRST_DELIVERY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.format("parquet").option("path", output_dir).outputMode("append")
+    firsts = first_by_key(rec, ["FEED", "RECORD_ID"], RECORD_ORDER)
+    log = BatchLog(log_dir, rec.schema)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
     return _launch(writer, checkpoint_dir, once)
 
 
-def read_first_deliveries(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(RECORD_OUTPUT).parquet(output_dir)
+def read_first_deliveries(spark: SparkSession, log_dir: str) -> DataFrame:
+    from celltrace.sources.schemas import RECORDS
 
+    return BatchLog(log_dir, RECORDS).latest(spark, ["FEED", "RECORD_ID"])
 
-def first_sessions(up_feed: Feed, output_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
-    """Append the first delivery of each internet session id once, in arrival order."""
-    facts = up_feed.facts
-    schema = facts.schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    firsts = facts.groupBy("session_id").applyInPandasWithState(
-        st.first_delivery(SESSION_ORDER), schema, st.FIRST_DELIVERY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = firsts.writeStream.format("parquet").option("path", output_dir).outputMode("append")
+
+def first_sessions(up_feed: Feed, log_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+    """The first delivery of each internet session id."""
+    firsts = first_by_key(up_feed.facts, ["session_id"], SESSION_ORDER)
+    log = BatchLog(log_dir, up_feed.facts.schema)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
     return _launch(writer, checkpoint_dir, once)
 
 
+def read_first_sessions(spark: SparkSession, log_dir: str) -> DataFrame:
+    from celltrace.sources.schemas import UP_SESSIONS
+
+    return BatchLog(log_dir, UP_SESSIONS).latest(spark, ["session_id"])
+
+
 # -- cell load ------------------------------------------------------------------------------
 
 CELL_LOAD_KEYS = ["FEED", "CELL_KEY", "HOUR_START"]

@@ -45,26 +45,3 @@ def slot_pick(key, batches, state):
         yield pd.DataFrame(
             {"USER_ID": [user], "START_TIME_LOCAL": [pd.Timestamp(slot)], "LATITUDE": [lat], "LONGITUDE": [lon]}
         ).astype({"LONGITUDE": "float64"})
-
-
-FIRST_DELIVERY_STATE = "emitted boolean"
-
-
-def first_delivery(order: list[str]):
-    """Emit the first delivery of each key once: the least row of its first micro-batch by ``order``
-    (nulls last), and nothing for later deliveries."""
-
-    def run(key, batches, state):
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        best = rows.sort_values(order, na_position="last", kind="mergesort").head(1)
-        state.update((True,))
-        yield best
-
-    return run
