@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from celltrace.functions import hour_start, pseudonym, time_slot, week_start
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from celltrace.operators.places import stay_places
 from celltrace.operators.watermark import dropped_by_watermark
 from celltrace.plans import learning
-from celltrace.sources.schemas import TRACE
 from celltrace.sources.tables import read_feeds
 
 
