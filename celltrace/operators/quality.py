@@ -269,20 +269,20 @@ def transaction_types(feeds: Sequence[Feed]) -> DataFrame:
 def heavy_hitters(feeds: Sequence[Feed], k: int = 10) -> DataFrame:
     """The k subscriber keys with the most raw rows across feeds, with their share of all rows.
 
-    The top k is an ordered limit (per-task top k, then a merge); the grand total is a one-row
-    aggregate attached by an equi-join on a constant key.
+    The top k is an ordered limit (a per-task top k, then a merge of k rows per task). The
+    grand total is one number from its own aggregation and enters as a literal.
     """
     rec = all_records(feeds)
     per_key = rec.where(F.col("SUBSCRIBER_KEY").isNotNull()).groupBy("SUBSCRIBER_KEY").agg(F.count(F.lit(1)).alias("ROWS"))
-    top = per_key.orderBy(F.col("ROWS").desc(), F.col("SUBSCRIBER_KEY").asc()).limit(k)
-    total = rec.groupBy().agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    ranked = top.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    w = Window.partitionBy("_one").orderBy(F.col("ROWS").desc(), F.col("SUBSCRIBER_KEY").asc())
-    return ranked.select(
+    order = [F.col("ROWS").desc(), F.col("SUBSCRIBER_KEY").asc()]
+    top = per_key.orderBy(*order).limit(k)
+    total = rec.groupBy().agg(F.count(F.lit(1))).first()[0]
+    w = Window.partitionBy(F.lit(1)).orderBy(*order)
+    return top.select(
         F.row_number().over(w).alias("RANK"),
         "SUBSCRIBER_KEY",
         "ROWS",
-        (F.col("ROWS") / F.col("_total")).alias("SHARE"),
+        (F.col("ROWS") / F.lit(float(total))).alias("SHARE"),
     )
 
 
