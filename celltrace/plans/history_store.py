@@ -45,13 +45,14 @@ def with_slot_date(df: DataFrame) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str) -> None:
     """Write trace rows as Parquet with one folder per SLOT_DATE.
 
-    Range partitioning on (date, user, slot) gives each task a contiguous key range, so a task
-    writes into one or two date folders and every file is clustered by user, however large a
-    single date grows.
+    Rows are hash-partitioned on (date, user) and sorted by date, user and slot, so each task
+    writes one file per date it holds, clustered by user. A (date, user) pair holds at most one
+    row per 30-second slot, so no task can be overloaded by a busy user or a busy date, and no
+    sampling pass re-runs the upstream plan as range partitioning would.
     """
     dated = with_slot_date(df)
     (
-        dated.repartitionByRange(PARTITION, "USER_ID", "START_TIME_LOCAL")
+        dated.repartition(PARTITION, "USER_ID")
         .sortWithinPartitions(PARTITION, "USER_ID", "START_TIME_LOCAL")
         .write.mode("errorifexists")
         .partitionBy(PARTITION)
