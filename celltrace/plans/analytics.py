@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.functions import pseudonym
+from celltrace.operators import colocation, sketches
 from celltrace.operators import mobility as m
 from celltrace.operators.feeds import OBSERVATIONS_SQL, observations
 from celltrace.operators.quality import subscriber_types
-from celltrace.operators.trace import TRACE_SQL, trace
+from celltrace.operators.reidentification import unicity
+from celltrace.operators.similarity import similar_users
+from celltrace.operators.trace import TRACE_SQL, slot_contention, trace
 from celltrace.sources.tables import read_feeds
 
 
@@ -229,16 +232,12 @@ group by all"""
 
 
 def co_location_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.colocation import co_location_pairs as pairs
-
-    return pairs(_trace(spark, source_dir))
+    return colocation.co_location_pairs(_trace(spark, source_dir))
 
 
 def co_location_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.colocation import co_location_pairs as pairs, connected_components
-
-    edges = pairs(_trace(spark, source_dir)).select(F.col("USER_A").alias("a"), F.col("USER_B").alias("b"))
-    return connected_components(edges)
+    edges = colocation.co_location_pairs(_trace(spark, source_dir))
+    return colocation.connected_components(edges.select(F.col("USER_A").alias("a"), F.col("USER_B").alias("b")))
 
 
 CO_LOCATION_PAIRS_SQL = f"""
@@ -261,36 +260,24 @@ select USER_ID, COMPONENT_ID, count(*) over (partition by COMPONENT_ID) as COMPO
 
 
 def slot_contention_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.trace import slot_contention
-
     return slot_contention(read_feeds(spark, source_dir))
 
 
 def approx_location_hourly_presence(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.sketches import approx_hourly_presence
-
-    return approx_hourly_presence(_trace(spark, source_dir))
+    return sketches.approx_hourly_presence(_trace(spark, source_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators import sketches
-
     return sketches.approx_daily_active_users(observations(read_feeds(spark, source_dir)))
 
 
 def observations_per_user_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.sketches import per_user_quantiles
-
-    return per_user_quantiles(observations(read_feeds(spark, source_dir)))
+    return sketches.per_user_quantiles(observations(read_feeds(spark, source_dir)))
 
 
 def similar_users_minhash(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.similarity import similar_users
-
     return similar_users(_trace(spark, source_dir))
 
 
 def trace_unicity(spark: SparkSession, source_dir: str) -> DataFrame:
-    from celltrace.operators.reidentification import unicity
-
     return unicity(_trace(spark, source_dir))

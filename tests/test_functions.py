@@ -61,3 +61,38 @@ def test_week_start_is_monday(spark):
     df = spark.sql("select timestamp_ntz'2026-03-22 23:59:59' as t, timestamp_ntz'2026-03-16 00:00:00' as m")
     row = df.select(week_start("t").alias("w"), week_start("m").alias("wm")).first()
     assert row.w == dt.datetime(2026, 3, 16) and row.wm == dt.datetime(2026, 3, 16)
+
+
+def _python_slot(t, boundary):
+    base = t.replace(second=0, microsecond=0)
+    seconds = t.second + t.microsecond / 1e6
+    late = seconds > 30 if boundary == "strict" else seconds >= 30
+    return base + dt.timedelta(seconds=30 if late else 0)
+
+
+def test_slot_matches_python_on_random_times(spark):
+    import random
+
+    rnd = random.Random(7)
+    start = dt.datetime(2026, 3, 1)
+    times = [start + dt.timedelta(microseconds=rnd.randrange(0, 40 * 86400 * 10**6)) for _ in range(2000)]
+    times += [dt.datetime(2026, 3, 29, 2, m, s, us) for m in (0, 59) for s in (0, 29, 30, 31) for us in (0, 1, 999999)]
+    df = spark.createDataFrame([(t,) for t in times], "t timestamp_ntz")
+    got = df.select("t", time_slot("t").alias("s"), time_slot("t", "floor").alias("f")).collect()
+    for r in got:
+        assert r.s == _python_slot(r.t, "strict")
+        assert r.f == _python_slot(r.t, "floor")
+
+
+def test_pseudonym_matches_hashlib(spark):
+    import hashlib
+    import random
+
+    rnd = random.Random(3)
+    keys = [rnd.randrange(-(2**63), 2**63) for _ in range(500)] + [0, -1, 2**63 - 1]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    for salt in (None, "some-salt"):
+        got = dict(df.select("k", pseudonym("k", salt).alias("u")).collect())
+        for k in keys:
+            text = str(k) if salt is None else f"{salt}:{k}"
+            assert got[k] == int(hashlib.sha256(text.encode()).hexdigest()[:15], 16)
