@@ -237,7 +237,7 @@ select * exclude (rn) from (
 ) x where rn = 1"""
 
 APN_USAGE_PROFILE_SQL = f"""
-select cleaned as APN, count(*) as SESSIONS, count(distinct imsi_fk) as SUBSCRIBERS, sum(bytes_down) as BYTES_DOWN,
+select cleaned as APN, count(*) as SESSIONS, count(distinct imsi_fk) as SUBSCRIBERS, sum(bytes_down)::bigint as BYTES_DOWN,
        cast(max(length(cleaned)) as integer) as MAX_APN_LENGTH
 from (select *, case when apn is null or trim(apn) = '' then 'unknown' else lower(trim(apn)) end as cleaned
       from ({_FIRST_SESSIONS_SQL}) s) x
@@ -276,7 +276,7 @@ CELL_USAGE_PER_FEED_SQL = " union all ".join(
 
 DATA_VOLUME_PER_LOCATION_HOUR_SQL = f"""
 select c.latitude as LATITUDE, c.longitude as LONGITUDE, date_trunc('hour', s.start_time_local) as HOUR_START,
-       count(distinct s.session_id) as SESSIONS, sum(s.bytes_up) as BYTES_UP, sum(s.bytes_down) as BYTES_DOWN
+       count(distinct s.session_id) as SESSIONS, sum(s.bytes_up)::bigint as BYTES_UP, sum(s.bytes_down)::bigint as BYTES_DOWN
 from ({_FIRST_SESSIONS_SQL}) s join cells_up c on c.cell_id = s.loc_fk
 where c.latitude is not null and s.start_time_local is not null
 group by all"""
@@ -309,5 +309,5 @@ m as (select *, case when lag(start_time_local) over w is null
 b as (select *, sum(new_burst) over (partition by imsi_fk order by start_time_local
                                       rows between unbounded preceding and current row) as burst from m)
 select imsi_fk as IMSI_FK, min(start_time_local) as SESSION_START, max(start_time_local) as SESSION_END,
-       count(*) as RECORDS, sum(bytes_up) as BYTES_UP, sum(bytes_down) as BYTES_DOWN
+       count(*) as RECORDS, sum(bytes_up)::bigint as BYTES_UP, sum(bytes_down)::bigint as BYTES_DOWN
 from b group by imsi_fk, burst"""
