@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from celltrace.sources.schemas import OBSERVATIONS, TRACE
 from celltrace.sources.feeds import FEED_SPECS
 from celltrace.sources.tables import read_feeds, read_table
 
+log = logging.getLogger(__name__)
+
 
 def run_trace_export(
     spark: SparkSession,
@@ -30,7 +33,9 @@ def run_trace_export(
     """Compute the trace from the feeds of ``source_dir``, replace ``staging_dir`` with it and
     return the number of rows written."""
     feeds = read_feeds(spark, source_dir)
-    return stage(trace(feeds, pick=pick, salt=salt, boundary=boundary), staging_dir, max_rows=max_rows)
+    rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary), staging_dir, max_rows=max_rows)
+    log.info("staged %d trace rows to %s", rows, staging_dir)
+    return rows
 
 
 def trace_extract(spark: SparkSession, source_dir: str) -> DataFrame:

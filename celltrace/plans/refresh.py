@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from celltrace.plans.history_store import HistoryStore, batch_profile, dates_fil
 from celltrace.sources.feeds import Feed
 from celltrace.sources.schemas import TRACE
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RefreshResult:
@@ -33,6 +36,8 @@ def upsert_staged(spark: SparkSession, staging_dir: str, history_root: str) -> R
     """
     store = HistoryStore(spark, history_root)
     restored = store.recover()
+    if restored:
+        log.warning("restored %s left aside by a stopped run", ", ".join(restored))
     batch = spark.read.schema(TRACE).parquet(staging_dir)
     dates, most_rows_per_key = batch_profile(batch)
     if most_rows_per_key > 1:
@@ -44,6 +49,7 @@ def upsert_staged(spark: SparkSession, staging_dir: str, history_root: str) -> R
         return RefreshResult(0, [], restored, False, preview(store.read_trace()))
     current = store.read().where(dates_filter(dates)).select(*batch.columns)
     parts = store.replace_dates(upsert(current, batch))
+    log.info("rewrote %d date folders of %s", len(parts), history_root)
     return RefreshResult(-1, parts, restored, False, preview(store.read_trace()))
 
 
@@ -62,5 +68,6 @@ def refresh(
     more than once (key check, dates, anti-join, union) and always reads it from files.
     """
     rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary), staging_dir)
+    log.info("staged %d trace rows to %s", rows, staging_dir)
     result = upsert_staged(spark, staging_dir, history_root)
     return RefreshResult(rows, result.dates_rewritten, result.restored, result.first_load, result.preview)

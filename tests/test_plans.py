@@ -32,3 +32,15 @@ def test_window_bounds_reach_the_scan(spark, data_dir):
     for line in scans:
         pushed = line.split("PushedFilters: ")[1]
         assert "GreaterThanOrEqual(start_time_local" in pushed and "LessThan(start_time_local" in pushed
+
+
+def test_window_bounds_must_be_whole_minutes(spark, data_dir):
+    import pytest
+
+    src = os.path.join(data_dir, "sf0.001")
+    with pytest.raises(ValueError):
+        extracts.incremental_trace_window(spark, src, since="2026-04-06 00:00:30")
+    with pytest.raises(ValueError):
+        extracts.incremental_trace_window(spark, src, until="2026-04-13 00:00:00.000001")
+    with pytest.raises(ValueError):
+        extracts.incremental_trace_window(spark, src, since="2026-04-13 00:00:00", until="2026-04-06 00:00:00")
