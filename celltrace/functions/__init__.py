@@ -8,7 +8,9 @@ from celltrace.functions.time import (
     minute_start,
     seconds_of_minute,
     time_slot,
+    time_window,
     week_start,
+    whole_minute,
 )
 from celltrace.functions.text import clean_apn, normalize_subscriber_type
 from celltrace.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -25,5 +27,7 @@ __all__ = [
     "pseudonym",
     "seconds_of_minute",
     "time_slot",
+    "time_window",
     "week_start",
+    "whole_minute",
 ]

@@ -7,6 +7,8 @@ by subtracting a day-time interval, which keeps the ``TIMESTAMP_NTZ`` type and t
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,3 +59,24 @@ def time_slot(ts: Column | str, boundary: str = "strict") -> Column:
     late_half = seconds > 30 if boundary == "strict" else seconds >= 30
     offset = F.when(late_half, F.lit(30)).otherwise(F.lit(0))
     return minute_start(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), offset)
+
+
+def whole_minute(value: dt.datetime | str) -> dt.datetime:
+    """Parse a window bound and require it to be a whole minute (a slot never crosses one)."""
+    t = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    if t.second or t.microsecond:
+        raise ValueError(f"window bounds must be whole minutes, got {t.isoformat()}")
+    return t
+
+
+def time_window(since: dt.datetime | str, until: dt.datetime | str, column: str = "start_time_local") -> Column:
+    """Predicate for ``since <= column < until`` with whole-minute bounds.
+
+    With whole-minute bounds the slots of the rows inside the window are exactly the slots in
+    [since, until), so a trace computed from the window equals that part of the full trace.
+    """
+    lo, hi = whole_minute(since), whole_minute(until)
+    if lo >= hi:
+        raise ValueError("since must be before until")
+    c = F.col(column)
+    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))

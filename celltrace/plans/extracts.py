@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrace.functions import pseudonym
+from celltrace.functions import pseudonym, time_window
 from celltrace.operators import trace as trace_ops
 from celltrace.operators.feeds import observations
 from celltrace.operators.trace import trace
@@ -29,11 +29,14 @@ def run_trace_export(
     salt: str | None = None,
     boundary: str = "strict",
     max_rows: int | None = None,
+    since: dt.datetime | str | None = None,
+    until: dt.datetime | str | None = None,
 ) -> int:
-    """Compute the trace from the feeds of ``source_dir``, replace ``staging_dir`` with it and
-    return the number of rows written."""
+    """Compute the trace from the feeds of ``source_dir`` (optionally of the whole-minute window
+    [since, until) only), replace ``staging_dir`` with it and return the number of rows written."""
     feeds = read_feeds(spark, source_dir)
-    rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary), staging_dir, max_rows=max_rows)
+    window = time_window(since, until) if since is not None or until is not None else None
+    rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary, time_filter=window), staging_dir, max_rows=max_rows)
     log.info("staged %d trace rows to %s", rows, staging_dir)
     return rows
 
@@ -84,13 +87,6 @@ def salted_trace(spark: SparkSession, source_dir: str, salt: str = DEFAULT_SALT)
     return trace(read_feeds(spark, source_dir), salt=salt)
 
 
-def _whole_minute(value: dt.datetime | str) -> dt.datetime:
-    t = dt.datetime.fromisoformat(value) if isinstance(value, str) else value
-    if t.second or t.microsecond:
-        raise ValueError(f"window bounds must be whole minutes, got {t.isoformat()}")
-    return t
-
-
 def incremental_trace_window(
     spark: SparkSession,
     source_dir: str,
@@ -103,12 +99,7 @@ def incremental_trace_window(
     observations equals the window's rows of the full trace. The bound predicate reaches the
     Parquet scans of all three feeds.
     """
-    lo, hi = _whole_minute(since), _whole_minute(until)
-    if lo >= hi:
-        raise ValueError("since must be before until")
-    ts = F.col("start_time_local")
-    window = (ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
-    return trace(read_feeds(spark, source_dir), time_filter=window)
+    return trace(read_feeds(spark, source_dir), time_filter=time_window(since, until))
 
 
 def pseudonym_map(spark: SparkSession, source_dir: str) -> DataFrame:

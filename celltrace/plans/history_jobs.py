@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from celltrace.functions import time_window
 from celltrace.operators import history as hist
 from celltrace.operators.trace import trace
 from celltrace.plans.export import stage
@@ -20,12 +20,6 @@ from celltrace.sources.tables import read_feeds, read_history_table
 UPSERT_WEEK = (dt.datetime(2026, 3, 16), dt.datetime(2026, 3, 23))
 
 
-def time_window(since: dt.datetime, until: dt.datetime):
-    """Predicate on the raw ``start_time_local`` for the half-open window [since, until)."""
-    col = F.col("start_time_local")
-    return (col >= F.lit(since).cast("timestamp_ntz")) & (col < F.lit(until).cast("timestamp_ntz"))
-
-
 def _staged_trace(spark: SparkSession, source_dir: str, run: str, window=None) -> DataFrame:
     """Stage the trace (optionally of a time window) under ``run`` and read it back."""
     staging = f"{run}/staging"

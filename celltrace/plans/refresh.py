@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from celltrace.functions import time_window
 from celltrace.operators.history import DuplicateKeyError, preview, upsert
 from celltrace.operators.trace import trace
 from celltrace.plans.export import stage
@@ -61,13 +63,18 @@ def refresh(
     pick: str = "rarest",
     salt: str | None = None,
     boundary: str = "strict",
+    since: dt.datetime | str | None = None,
+    until: dt.datetime | str | None = None,
 ) -> RefreshResult:
     """One weekly run: trace of the feeds → staging (replaced) → history upsert → preview.
 
-    Staging is the lineage cut between the extract and the merge: the upsert reads the batch
-    more than once (key check, dates, anti-join, union) and always reads it from files.
+    With ``since`` and ``until`` (whole minutes) only fact rows of that window are read, and the
+    batch covers exactly the slots of the window; by default everything is extracted again, so
+    late records of any age are picked up. Staging is the lineage cut between the extract and
+    the merge: the upsert reads the batch more than once and always reads it from files.
     """
-    rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary), staging_dir)
+    window = time_window(since, until) if since is not None or until is not None else None
+    rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary, time_filter=window), staging_dir)
     log.info("staged %d trace rows to %s", rows, staging_dir)
     result = upsert_staged(spark, staging_dir, history_root)
     return RefreshResult(rows, result.dates_rewritten, result.restored, result.first_load, result.preview)

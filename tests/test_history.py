@@ -151,3 +151,24 @@ def test_recover_after_stop_between_renames(spark, scratch):
     upsert_staged(spark, staging, root)
     got = rows(store.read_trace())
     assert got == sorted([(1, S0, *X), (1, S30, *Y), (2, S0, *X), (5, day2, 41.0, 8.0)], key=repr)
+
+
+def test_refresh_with_window_rewrites_only_window_slots(spark, scratch, data_dir):
+    import os
+
+    from celltrace.operators.trace import trace
+    from celltrace.plans.refresh import refresh
+    from celltrace.sources.tables import read_feeds
+
+    src = os.path.join(data_dir, "sf0.001")
+    feeds = read_feeds(spark, src)
+    root = f"{scratch}/history"
+    since, until = dt.datetime(2026, 3, 23), dt.datetime(2026, 3, 30)
+    result = refresh(spark, feeds, root, f"{scratch}/staging", since=since, until=until)
+    assert result.first_load
+    got = rows(HistoryStore(spark, root).read_trace())
+    full = trace(feeds)
+    want = rows(full.where((full.START_TIME_LOCAL >= since) & (full.START_TIME_LOCAL < until)))
+    assert got == want and got
+    with pytest.raises(ValueError):
+        refresh(spark, feeds, root, f"{scratch}/staging", since="2026-03-23 00:00:01", until=until)
