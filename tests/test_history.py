@@ -172,3 +172,24 @@ def test_refresh_with_window_rewrites_only_window_slots(spark, scratch, data_dir
     assert got == want and got
     with pytest.raises(ValueError):
         refresh(spark, feeds, root, f"{scratch}/staging", since="2026-03-23 00:00:01", until=until)
+
+
+def test_stale_staging_is_replaced(spark, scratch):
+    from celltrace.plans.export import stage
+
+    path = f"{scratch}/staging"
+    stage(df(spark, HISTORY[:3] + BATCH[:3]), path)
+    written = stage(df(spark, BATCH[:2]), path)
+    assert written == 2
+    assert rows(spark.read.schema(TRACE).parquet(path)) == rows(df(spark, BATCH[:2]))
+
+
+def test_empty_batch_leaves_store_unchanged(spark, scratch):
+    root, staging = f"{scratch}/history", f"{scratch}/staging"
+    _stage(spark, staging, HISTORY[:3])
+    upsert_staged(spark, staging, root)
+    before = rows(HistoryStore(spark, root).read())
+    _stage(spark, staging, [])
+    result = upsert_staged(spark, staging, root)
+    assert result.dates_rewritten == []
+    assert rows(HistoryStore(spark, root).read()) == before

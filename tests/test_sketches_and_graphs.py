@@ -90,3 +90,36 @@ def test_components_equal_brute_force(spark):
         for u in comp:
             want[u] = (min(comp), len(comp))
     assert got == want
+
+
+def test_components_on_random_graph_with_long_chains(spark):
+    rnd = random.Random(11)
+    nodes = list(range(1, 301))
+    rnd.shuffle(nodes)
+    edges = []
+    # Made-up graph: a few long shuffled chains (large diameter) plus random extra links.
+    for start in range(0, 300, 60):
+        chain = nodes[start : start + 60]
+        edges += list(zip(chain, chain[1:]))
+    for _ in range(40):
+        a, b = rnd.sample(nodes[:150], 2)
+        edges.append((a, b))
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    comps = {}
+    for n in nodes:
+        comps.setdefault(find(n), []).append(n)
+    want = {n: (min(c), len(c)) for c in comps.values() for n in c}
+    df = spark.createDataFrame(edges, "a bigint, b bigint")
+    got = {r.USER_ID: (r.COMPONENT_ID, r.COMPONENT_SIZE) for r in colocation.connected_components(df).collect()}
+    assert got == want
