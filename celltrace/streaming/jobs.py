@@ -35,11 +35,25 @@ RECORD_ORDER = ["LOADED_AT", "START_TIME_LOCAL", "CELL_KEY", "SUBSCRIBER_KEY", "
 SESSION_ORDER = ["loaded_at", "start_time_local", "loc_fk", "imsi_fk", "apn", "bytes_up", "bytes_down"]
 
 
-def _launch(writer, checkpoint_dir: str, once: bool) -> StreamingQuery:
+def _launch(
+    writer, checkpoint_dir: str, once: bool, spark: SparkSession, state_partitions: int | None
+) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets the partitions of its shuffles and state store.
+
+    A stream takes its session settings when it starts, and its state partitioning is fixed in
+    the checkpoint by the first run; the session's own setting is restored right after start.
+    """
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if once:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def run(query: StreamingQuery) -> None:
@@ -52,11 +66,17 @@ def run(query: StreamingQuery) -> None:
 
 # -- observations ---------------------------------------------------------------------------
 
-def observation_dedup(feeds: Sequence[Feed], output_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+def observation_dedup(
+    feeds: Sequence[Feed],
+    output_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append each distinct observation to Parquet at ``output_dir`` exactly once."""
     obs = feed_observations(feeds).dropDuplicates()
     writer = obs.writeStream.format("parquet").option("path", output_dir).outputMode("append")
-    return _launch(writer, checkpoint_dir, once)
+    return _launch(writer, checkpoint_dir, once, feeds[0].facts.sparkSession, state_partitions)
 
 
 def read_observations(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -78,11 +98,17 @@ def trace_log(path: str) -> BatchLog:
     return BatchLog(path, TRACE)
 
 
-def trace_stream(feeds: Sequence[Feed], log_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+def trace_stream(
+    feeds: Sequence[Feed],
+    log_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Keep the trace current: changed slots of each micro-batch go to an exactly-once log."""
     log = trace_log(log_dir)
     writer = slot_picks(feeds).writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
-    return _launch(writer, checkpoint_dir, once)
+    return _launch(writer, checkpoint_dir, once, feeds[0].facts.sparkSession, state_partitions)
 
 
 def read_trace(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -101,7 +127,12 @@ def read_latest_locations(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def history_upsert_stream(
-    feeds: Sequence[Feed], history_root: str, log_dir: str, checkpoint_dir: str, once: bool = True
+    feeds: Sequence[Feed],
+    history_root: str,
+    log_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Upsert every micro-batch's changed slots into the date-partitioned history.
 
@@ -128,7 +159,7 @@ def history_upsert_stream(
         store.replace_dates(upsert(current, batch))
 
     writer = slot_picks(feeds).writeStream.outputMode("update").foreachBatch(apply)
-    return _launch(writer, checkpoint_dir, once)
+    return _launch(writer, checkpoint_dir, once, feeds[0].facts.sparkSession, state_partitions)
 
 
 # -- first deliveries -----------------------------------------------------------------------
@@ -154,13 +185,19 @@ def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return picked.select(*rows.columns)
 
 
-def first_deliveries(feeds: Sequence[Feed], log_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+def first_deliveries(
+    feeds: Sequence[Feed],
+    log_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """The first delivery of each (feed, record id): least load time, then time, cell, subscriber."""
     rec = all_records(feeds)
     firsts = first_by_key(rec, ["FEED", "RECORD_ID"], RECORD_ORDER)
     log = BatchLog(log_dir, rec.schema)
     writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
-    return _launch(writer, checkpoint_dir, once)
+    return _launch(writer, checkpoint_dir, once, feeds[0].facts.sparkSession, state_partitions)
 
 
 def read_first_deliveries(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -169,12 +206,18 @@ def read_first_deliveries(spark: SparkSession, log_dir: str) -> DataFrame:
     return BatchLog(log_dir, RECORDS).latest(spark, ["FEED", "RECORD_ID"])
 
 
-def first_sessions(up_feed: Feed, log_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+def first_sessions(
+    up_feed: Feed,
+    log_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """The first delivery of each internet session id."""
     firsts = first_by_key(up_feed.facts, ["session_id"], SESSION_ORDER)
     log = BatchLog(log_dir, up_feed.facts.schema)
     writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
-    return _launch(writer, checkpoint_dir, once)
+    return _launch(writer, checkpoint_dir, once, up_feed.facts.sparkSession, state_partitions)
 
 
 def read_first_sessions(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -188,7 +231,13 @@ def read_first_sessions(spark: SparkSession, log_dir: str) -> DataFrame:
 CELL_LOAD_KEYS = ["FEED", "CELL_KEY", "HOUR_START"]
 
 
-def cell_hour_load(feeds: Sequence[Feed], log_dir: str, checkpoint_dir: str, once: bool = True) -> StreamingQuery:
+def cell_hour_load(
+    feeds: Sequence[Feed],
+    log_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Distinct record ids per feed, cell and hour; late rows add to their own hour."""
     from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -208,7 +257,7 @@ def cell_hour_load(feeds: Sequence[Feed], log_dir: str, checkpoint_dir: str, onc
         log.write(df.groupBy(*CELL_LOAD_KEYS).agg(F.count(F.lit(1)).alias("RECORDS")), batch_id)
 
     writer = keys.writeStream.outputMode("append").foreachBatch(apply)
-    return _launch(writer, checkpoint_dir, once)
+    return _launch(writer, checkpoint_dir, once, feeds[0].facts.sparkSession, state_partitions)
 
 
 def read_cell_hour_load(spark: SparkSession, log_dir: str) -> DataFrame:
