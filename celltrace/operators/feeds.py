@@ -91,7 +91,8 @@ def conform(
     splitting for hot subscriber keys. The map has one row per key, so the join never
     multiplies fact rows, and it replaces the key by its pseudonym.
     ``time_filter`` is a predicate on ``start_time_local``; it is applied before the joins so it
-    reaches the Parquet scan.
+    reaches the Parquet scan. A feed that carries its ``pseudonyms`` map uses it as it is (it
+    must have been built with the same ``salt``).
     """
     s = feed.spec
     f = feed.facts
@@ -103,7 +104,7 @@ def conform(
         sub.alias("_sub"), cell.alias("_cell"), ts.alias("START_TIME_LOCAL"), f.drt_fk.alias("TRANSACTION_TYPE")
     )
     cells = located_cells(feed)
-    subs = subscriber_pseudonyms(feed, salt)
+    subs = feed.pseudonyms if feed.pseudonyms is not None else subscriber_pseudonyms(feed, salt)
     joined = facts.join(cells, facts._cell == cells.cell_id, "inner").join(subs, facts._sub == subs.mobsubs_id, "inner")
     return joined.select(
         F.col("USER_ID"),

@@ -35,12 +35,17 @@ FEED_TAGS: tuple[str, ...] = tuple(spec.tag for spec in FEED_SPECS)
 
 @dataclass(frozen=True)
 class Feed:
-    """One feed's fact table with its own cell and subscriber tables."""
+    """One feed's fact table with its own cell and subscriber tables.
+
+    ``pseudonyms`` optionally holds the subscriber lookup already built (distinct ``mobsubs_id``
+    with its ``USER_ID``), for jobs that join it many times, such as every micro-batch of a stream.
+    """
 
     spec: FeedSpec
     facts: DataFrame
     cells: DataFrame
     subscribers: DataFrame
+    pseudonyms: DataFrame | None = None
 
     @property
     def tag(self) -> str:
