@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from celltrace.functions import day_of, hour_start, normalize_subscriber_type
 from celltrace.functions.text import normalized_text
+from celltrace.operators.dedup import descending_time, first_by
 from celltrace.operators.feeds import all_records, feed_records, known_subscribers, observations
 from celltrace.sources.feeds import Feed
 
@@ -237,21 +238,13 @@ def late_arrivals(feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+RECORD_ORDER = ("LOADED_AT", "START_TIME_LOCAL", "CELL_KEY", "SUBSCRIBER_KEY", "DRT_FK")
+
+
 def first_deliveries(feeds: Sequence[Feed]) -> DataFrame:
     """One row per feed and record id: the earliest load, ties by time, cell, subscriber."""
     rec = all_records(feeds)
-    w = Window.partitionBy("FEED", "RECORD_ID").orderBy(
-        F.col("LOADED_AT").asc_nulls_last(),
-        F.col("START_TIME_LOCAL").asc_nulls_last(),
-        F.col("CELL_KEY").asc_nulls_last(),
-        F.col("SUBSCRIBER_KEY").asc_nulls_last(),
-        F.col("DRT_FK").asc_nulls_last(),
-    )
-    return (
-        rec.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("FEED", "RECORD_ID", "SUBSCRIBER_KEY", "CELL_KEY", "START_TIME_LOCAL", "DRT_FK", "LOADED_AT")
-    )
+    return first_by(rec, ["FEED", "RECORD_ID"], RECORD_ORDER)
 
 
 def transaction_types(feeds: Sequence[Feed]) -> DataFrame:
@@ -306,19 +299,12 @@ def implausible_times(feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+SESSION_ORDER = ("loaded_at", "start_time_local", "loc_fk", "imsi_fk", "apn", "bytes_up", "bytes_down")
+
+
 def first_sessions(up_feed: Feed) -> DataFrame:
     """One internet session row per session id: the earliest load, ties by time, cell, subscriber."""
-    f = up_feed.facts
-    w = Window.partitionBy("session_id").orderBy(
-        F.col("loaded_at").asc_nulls_last(),
-        F.col("start_time_local").asc_nulls_last(),
-        F.col("loc_fk").asc_nulls_last(),
-        F.col("imsi_fk").asc_nulls_last(),
-        F.col("apn").asc_nulls_last(),
-        F.col("bytes_up").asc_nulls_last(),
-        F.col("bytes_down").asc_nulls_last(),
-    )
-    return f.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return first_by(up_feed.facts, ["session_id"], SESSION_ORDER)
 
 
 def apn_usage(up_feed: Feed) -> DataFrame:
@@ -340,12 +326,7 @@ def latest_subscribers(feeds: Sequence[Feed]) -> DataFrame:
     for f in feeds:
         s = f.subscribers.where(F.col("mobsubs_id").isNotNull())
         versions = s.dropDuplicates().groupBy("mobsubs_id").agg(F.count(F.lit(1)).alias("VERSIONS"))
-        w = Window.partitionBy("mobsubs_id").orderBy(
-            F.col("updated_at").desc_nulls_last(),
-            normalized_text("subscriber_type").asc_nulls_last(),
-            F.col("imsi").asc_nulls_last(),
-        )
-        latest = s.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+        latest = first_by(s, ["mobsubs_id"], [descending_time("updated_at"), normalized_text("subscriber_type"), "imsi"])
         frames.append(
             latest.join(versions, "mobsubs_id").select(
                 F.lit(f.tag).alias("FEED"),
@@ -364,14 +345,8 @@ def subscriber_types(feeds: Sequence[Feed]) -> DataFrame:
     greatest ``updated_at``, ties to the smaller normalized value (null last)."""
     s = _union([f.subscribers.select("mobsubs_id", "subscriber_type", "updated_at") for f in feeds])
     s = s.where(F.col("mobsubs_id").isNotNull())
-    w = Window.partitionBy("mobsubs_id").orderBy(
-        F.col("updated_at").desc_nulls_last(), normalized_text("subscriber_type").asc_nulls_last()
-    )
-    return (
-        s.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("mobsubs_id", normalize_subscriber_type("subscriber_type").alias("SUBSCRIBER_TYPE"))
-    )
+    latest = first_by(s, ["mobsubs_id"], [descending_time("updated_at"), normalized_text("subscriber_type")])
+    return latest.select("mobsubs_id", normalize_subscriber_type("subscriber_type").alias("SUBSCRIBER_TYPE"))
 
 
 def anomalous_days(feeds: Sequence[Feed], sigmas: float = 3.0) -> DataFrame:

@@ -8,7 +8,8 @@ runs; ``start`` returns the running query for continuous operation.
 - ``observation_dedup``: distinct observations, each emitted once (state: every observation key).
 - ``slot_picks``: the rarest location of each (user, slot), re-emitted whenever late records
   change it (state: the distinct observations of each slot).
-- ``first_deliveries``: the first delivery of each record id (state: one row per record id).
+- ``first_deliveries``: the first delivery of each record id (state: one row per record id,
+  the minimum of an ordered struct, see ``operators.dedup``).
 - ``cell_hour_load``: distinct record ids per cell and hour (state: distinct keys; counts are
   added per micro-batch in an exactly-once log).
 """
@@ -24,15 +25,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from celltrace.functions import hour_start, time_slot
 from celltrace.operators.feeds import all_records, feed_observations
+from celltrace.operators.dedup import first_by
 from celltrace.operators.history import upsert
+from celltrace.operators.quality import RECORD_ORDER, SESSION_ORDER
 from celltrace.plans.history_store import HistoryStore, dates_filter, touched_dates
 from celltrace.sources.feeds import Feed
 from celltrace.sources.schemas import OBSERVATIONS, TRACE
 from celltrace.streaming import state as st
 from celltrace.streaming.sinks import BatchLog
 
-RECORD_ORDER = ["LOADED_AT", "START_TIME_LOCAL", "CELL_KEY", "SUBSCRIBER_KEY", "DRT_FK"]
-SESSION_ORDER = ["loaded_at", "start_time_local", "loc_fk", "imsi_fk", "apn", "bytes_up", "bytes_down"]
 
 
 def _launch(
@@ -164,27 +165,6 @@ def history_upsert_stream(
 
 # -- first deliveries -----------------------------------------------------------------------
 
-def _nulls_last(cols: Sequence[str]) -> list:
-    out = []
-    for c in cols:
-        out += [F.col(c).isNull(), F.col(c)]
-    return out
-
-
-def first_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Streaming aggregation keeping, per key, the least row by ``order`` (nulls last).
-
-    The minimum of a struct is a JVM aggregate whose state holds one row per key; in update mode
-    a micro-batch emits the keys it touched with their current first row.
-    """
-    rest = [c for c in rows.columns if c not in keys and c not in order]
-    best = F.min(F.struct(*_nulls_last(order), *[F.col(c) for c in rest])).alias("_best")
-    agg = rows.groupBy(*keys).agg(best)
-    fields = [f"_best.`{c}`" for c in [*order, *rest]]
-    picked = agg.select(*keys, *[F.col(f).alias(c) for f, c in zip(fields, [*order, *rest])])
-    return picked.select(*rows.columns)
-
-
 def first_deliveries(
     feeds: Sequence[Feed],
     log_dir: str,
@@ -194,7 +174,7 @@ def first_deliveries(
 ) -> StreamingQuery:
     """The first delivery of each (feed, record id): least load time, then time, cell, subscriber."""
     rec = all_records(feeds)
-    firsts = first_by_key(rec, ["FEED", "RECORD_ID"], RECORD_ORDER)
+    firsts = first_by(rec, ["FEED", "RECORD_ID"], RECORD_ORDER)
     log = BatchLog(log_dir, rec.schema)
     writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
     return _launch(writer, checkpoint_dir, once, feeds[0].facts.sparkSession, state_partitions)
@@ -214,7 +194,7 @@ def first_sessions(
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The first delivery of each internet session id."""
-    firsts = first_by_key(up_feed.facts, ["session_id"], SESSION_ORDER)
+    firsts = first_by(up_feed.facts, ["session_id"], SESSION_ORDER)
     log = BatchLog(log_dir, up_feed.facts.schema)
     writer = firsts.writeStream.outputMode("update").foreachBatch(lambda df, bid: log.write(df, bid))
     return _launch(writer, checkpoint_dir, once, up_feed.facts.sparkSession, state_partitions)
