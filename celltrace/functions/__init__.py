@@ -7,6 +7,7 @@ from celltrace.functions.time import (
     hour_start,
     minute_start,
     seconds_of_minute,
+    time_bucket,
     time_slot,
     time_window,
     week_start,
@@ -26,6 +27,7 @@ __all__ = [
     "normalize_subscriber_type",
     "pseudonym",
     "seconds_of_minute",
+    "time_bucket",
     "time_slot",
     "time_window",
     "week_start",

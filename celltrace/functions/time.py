@@ -33,6 +33,18 @@ def hour_start(ts: Column | str) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), seconds_of_minute(ts))
 
 
+def time_bucket(ts: Column | str, minutes: int) -> Column:
+    """Start of the ``minutes``-wide bucket of the day that holds a wall-clock time.
+
+    ``minutes`` must divide a day (1440), so buckets never straddle midnight.
+    """
+    if minutes <= 0 or 1440 % minutes:
+        raise ValueError("bucket minutes must divide 1440")
+    ts = _col(ts)
+    into_bucket = (F.hour(ts) * 60 + F.minute(ts)) % minutes
+    return minute_start(ts) - F.make_dt_interval(F.lit(0), F.lit(0), into_bucket, F.lit(0))
+
+
 def day_of(ts: Column | str) -> Column:
     """Calendar date of a wall-clock time (a zone-free cast)."""
     return _col(ts).cast("date")

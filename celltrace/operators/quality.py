@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrace.functions import day_of, hour_start, normalize_subscriber_type
+from celltrace.functions import day_of, hour_start, normalize_subscriber_type, time_bucket
 from celltrace.functions.text import normalized_text
 from celltrace.operators.dedup import descending_time, first_by
 from celltrace.operators.feeds import all_records, feed_records, known_subscribers, observations
@@ -405,21 +405,24 @@ def data_volume(up_feed: Feed) -> DataFrame:
     )
 
 
-def handovers(feeds: Sequence[Feed], max_gap_seconds: int = 60) -> DataFrame:
+def handovers(feeds: Sequence[Feed], max_gap_seconds: int = 60, bucket_minutes: int = 60) -> DataFrame:
     """Cell changes between consecutive records of one subscriber in one feed, within a gap.
 
     Records are first reduced to one row per record id. Consecutive pairs are found with a
-    window partitioned by (feed, subscriber, hour) rather than by subscriber alone, so a probe
-    that produces a large share of all rows is spread over many tasks. A pair that straddles an
-    hour boundary is recovered by joining the last record of each hour (when it lies within the
-    gap of the boundary) to the first record of the next hour.
+    window partitioned by (feed, subscriber, time bucket) rather than by subscriber alone, so a
+    probe that produces a large share of all rows is spread over many tasks; narrower buckets
+    spread it further. A pair that straddles a bucket boundary is recovered by joining the last
+    record of each bucket (when it lies within the gap of the boundary) to the first record of
+    the next bucket; the bucket must be at least as wide as the gap.
     """
+    if bucket_minutes * 60 < max_gap_seconds:
+        raise ValueError("the bucket must be at least as wide as the gap")
     rec = first_deliveries(feeds).where(
         F.col("SUBSCRIBER_KEY").isNotNull() & F.col("CELL_KEY").isNotNull() & F.col("START_TIME_LOCAL").isNotNull()
     )
     gap = F.expr(f"INTERVAL {int(max_gap_seconds)} SECONDS")
-    hour = F.expr("INTERVAL 1 HOUR")
-    rec = rec.withColumn("_bucket", hour_start("START_TIME_LOCAL"))
+    hour = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(bucket_minutes))
+    rec = rec.withColumn("_bucket", time_bucket("START_TIME_LOCAL", bucket_minutes))
     w = Window.partitionBy("FEED", "SUBSCRIBER_KEY", "_bucket").orderBy("START_TIME_LOCAL", "RECORD_ID")
     seq = (
         rec.withColumn("_next_cell", F.lead("CELL_KEY").over(w))

@@ -1,15 +1,16 @@
 """Activity bursts: a subscriber's events grouped until a silence longer than the gap.
 
 A window over each subscriber alone would send a probe that produces a large share of all rows
-to one task. Events are windowed by (subscriber, hour) instead, with the gap at most one hour:
+to one task. Events are windowed by (subscriber, time bucket) instead, with buckets at least as
+wide as the gap (one hour by default; narrower buckets spread a hot subscriber further):
 
-1. Within an hour, an event starts a burst when the previous event of that hour is more than the
-   gap earlier.
-2. The first event of an hour starts a burst unless the last event of the previous hour is within
-   the gap (an event within the gap can only be in the previous hour).
+1. Within a bucket, an event starts a burst when the previous event of that bucket is more than
+   the gap earlier.
+2. The first event of a bucket starts a burst unless the last event of the previous bucket is
+   within the gap (an event within the gap can only be in the previous bucket).
 3. Each event belongs to the latest burst start at or before it: the running maximum inside its
-   hour, or else the last burst start of the earlier hours, carried over a table with one row per
-   (subscriber, hour), which is bounded by the time span, not by the event count.
+   bucket, or else the last burst start of the earlier buckets, carried over a table with one row
+   per (subscriber, bucket), which is bounded by the time span, not by the event count.
 
 Burst totals are then an ordinary aggregation on (subscriber, burst start).
 """
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from celltrace.functions import hour_start
+from celltrace.functions import time_bucket
 
 
 def bursts(
@@ -28,13 +29,14 @@ def bursts(
     time: str,
     gap_minutes: int = 30,
     sums: tuple[str, ...] = (),
+    bucket_minutes: int = 60,
 ) -> DataFrame:
     """One row per burst: key, SESSION_START, SESSION_END, RECORDS and the sum of each ``sums`` column."""
-    if not 0 < gap_minutes <= 60:
-        raise ValueError("gap_minutes must be in (0, 60]")
+    if not 0 < gap_minutes <= bucket_minutes:
+        raise ValueError("gap_minutes must be positive and at most bucket_minutes")
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
-    hour = F.expr("INTERVAL 1 HOUR")
-    e = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_h", hour_start(time))
+    hour = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(bucket_minutes))
+    e = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn("_h", time_bucket(time, bucket_minutes))
     w = Window.partitionBy(key, "_h").orderBy(time)
     e = e.withColumn("_prev", F.lag(time).over(w))
     last = e.groupBy(key, "_h").agg(F.max(time).alias("_last"))

@@ -96,3 +96,14 @@ def test_pseudonym_matches_hashlib(spark):
         for k in keys:
             text = str(k) if salt is None else f"{salt}:{k}"
             assert got[k] == int(hashlib.sha256(text.encode()).hexdigest()[:15], 16)
+
+
+def test_time_bucket(spark):
+    from celltrace.functions import time_bucket
+
+    df = spark.sql("select timestamp_ntz'2026-03-29 02:47:13.5' as t")
+    row = df.select(time_bucket("t", 15).alias("a"), time_bucket("t", 60).alias("b"), time_bucket("t", 1).alias("c")).first()
+    assert row.a == dt.datetime(2026, 3, 29, 2, 45) and row.b == dt.datetime(2026, 3, 29, 2, 0)
+    assert row.c == dt.datetime(2026, 3, 29, 2, 47)
+    with pytest.raises(ValueError):
+        time_bucket("t", 7)

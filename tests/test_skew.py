@@ -36,3 +36,24 @@ def test_hot_subscriber_spreads_over_tasks(spark):
     assert total == 1200 + 30 * 20
     assert max(sizes) < 0.25 * total
     assert trace(feeds).count() > 0
+
+
+def test_narrow_buckets_give_the_same_handovers_and_bursts(spark, data_dir):
+    import os
+
+    from celltrace.operators.quality import first_sessions, handovers
+    from celltrace.operators.sessions import bursts
+    from celltrace.sources.feeds import FEED_UP
+    from celltrace.sources.tables import read_feed, read_feeds
+
+    src = os.path.join(data_dir, "sf0.01")
+    feeds = read_feeds(spark, src)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(handovers(feeds, bucket_minutes=2)) == rows(handovers(feeds))
+    sessions = first_sessions(read_feed(spark, src, FEED_UP))
+    wide = bursts(sessions, "imsi_fk", "start_time_local", 30, ("bytes_up",))
+    narrow = bursts(sessions, "imsi_fk", "start_time_local", 30, ("bytes_up",), bucket_minutes=30)
+    assert rows(narrow) == rows(wide)
