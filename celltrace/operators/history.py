@@ -130,3 +130,26 @@ def weekly_growth(before: DataFrame, after: DataFrame) -> DataFrame:
         F.coalesce("ROWS_AFTER", F.lit(0)).alias("ROWS_AFTER"),
         F.coalesce("USERS_AFTER", F.lit(0)).alias("USERS_AFTER"),
     )
+
+
+def trace_diff(old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Keys whose trace row differs between two traces of the same slots.
+
+    STATUS is 'revised' (both have the key at different positions, nulls equal), 'added' (only
+    in ``new``) or 'removed' (only in ``old``). Both traces hold one row per key; the full outer
+    join and the comparison run in one shuffle on the key.
+    """
+    o = old.select(*keys, F.col("LATITUDE").alias("OLD_LATITUDE"), F.col("LONGITUDE").alias("OLD_LONGITUDE"), F.lit(1).alias("_o"))
+    n = new.select(*keys, F.col("LATITUDE").alias("NEW_LATITUDE"), F.col("LONGITUDE").alias("NEW_LONGITUDE"), F.lit(1).alias("_n"))
+    j = o.join(n, list(keys), "full_outer")
+    same = F.col("OLD_LATITUDE").eqNullSafe(F.col("NEW_LATITUDE")) & F.col("OLD_LONGITUDE").eqNullSafe(F.col("NEW_LONGITUDE"))
+    status = (
+        F.when(F.col("_o").isNull(), F.lit("added"))
+        .when(F.col("_n").isNull(), F.lit("removed"))
+        .when(~same, F.lit("revised"))
+    )
+    return (
+        j.withColumn("STATUS", status)
+        .where(F.col("STATUS").isNotNull())
+        .select(*keys, "STATUS", "OLD_LATITUDE", "OLD_LONGITUDE", "NEW_LATITUDE", "NEW_LONGITUDE")
+    )

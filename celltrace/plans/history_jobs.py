@@ -192,3 +192,40 @@ after as (select date_trunc('week', START_TIME_LOCAL)::timestamp as WEEK_START,
 select coalesce(before.WEEK_START, after.WEEK_START) as WEEK_START,
        coalesce(before.n, 0) as ROWS_BEFORE, coalesce(after.n, 0) as ROWS_AFTER, coalesce(after.u, 0) as USERS_AFTER
 from before full outer join after on before.WEEK_START = after.WEEK_START"""
+
+
+LATE_CUTOFF = dt.datetime(2026, 4, 6)
+
+
+def late_arrival_trace_revisions(spark: SparkSession, source_dir: str, cutoff: dt.datetime = LATE_CUTOFF) -> DataFrame:
+    """Slots before ``cutoff`` that records loaded at or after it revised or added.
+
+    The trace of the rows loaded before the cutoff is compared with the trace of all rows, both
+    restricted to slots before the cutoff: the result is what late records changed in slots an
+    extraction at the cutoff had already published, which tells how far back a weekly run must
+    look. Rows of slots after the cutoff are not read by the comparison at all."""
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    feeds = read_feeds(spark, source_dir)
+    bound = F.lit(cutoff).cast("timestamp_ntz")
+    before = F.col("start_time_local") < bound
+    earlier = [replace(f, facts=f.facts.where(F.col("loaded_at") < bound)) for f in feeds]
+    return hist.trace_diff(trace(earlier, time_filter=before), trace(feeds, time_filter=before))
+
+
+def late_arrival_trace_revisions_sql(trace_sql: str, cutoff: dt.datetime = LATE_CUTOFF) -> str:
+    bound = f"timestamp '{cutoff.isoformat(sep=' ')}'"
+    early = trace_sql
+    for table in ("tdr_2g", "tdr_3g", "up_sessions"):
+        early = early.replace(f"from {table} f", f"from (select * from {table} where loaded_at < {bound}) f")
+    return f"""
+with o as (select * from ({early}) e where START_TIME_LOCAL < {bound}),
+n as (select * from ({trace_sql}) a where START_TIME_LOCAL < {bound})
+select coalesce(o.USER_ID, n.USER_ID) as USER_ID, coalesce(o.START_TIME_LOCAL, n.START_TIME_LOCAL) as START_TIME_LOCAL,
+       case when o.USER_ID is null then 'added' when n.USER_ID is null then 'removed' else 'revised' end as STATUS,
+       o.LATITUDE as OLD_LATITUDE, o.LONGITUDE as OLD_LONGITUDE, n.LATITUDE as NEW_LATITUDE, n.LONGITUDE as NEW_LONGITUDE
+from o full outer join n on o.USER_ID = n.USER_ID and o.START_TIME_LOCAL = n.START_TIME_LOCAL
+where o.USER_ID is null or n.USER_ID is null
+   or not (o.LATITUDE is not distinct from n.LATITUDE and o.LONGITUDE is not distinct from n.LONGITUDE)"""

@@ -35,6 +35,10 @@ CASES = {
     "merge_key_match": (history_jobs.merge_key_match, history_jobs.merge_key_match_sql(TRACE)),
     "history_key_duplicates": (history_jobs.history_key_duplicates, history_jobs.HISTORY_KEY_DUPLICATES_SQL),
     "weekly_history_growth": (history_jobs.weekly_history_growth, history_jobs.weekly_history_growth_sql(TRACE)),
+    "late_arrival_trace_revisions": (
+        history_jobs.late_arrival_trace_revisions,
+        history_jobs.late_arrival_trace_revisions_sql(TRACE),
+    ),
 }
 for _name in [
     "invalid_record_quarantine", "feed_quality_report", "unknown_cell_report", "unknown_subscriber_report",

@@ -193,3 +193,10 @@ def test_empty_batch_leaves_store_unchanged(spark, scratch):
     result = upsert_staged(spark, staging, root)
     assert result.dates_rewritten == []
     assert rows(HistoryStore(spark, root).read()) == before
+
+
+def test_trace_diff_statuses(spark):
+    old = df(spark, [(1, S0, *X), (1, S30, *X), (2, S0, 45.0, None), (4, S0, *X)])
+    new = df(spark, [(1, S0, *X), (1, S30, *Y), (2, S0, 45.0, None), (3, S0, *Y)])
+    got = {(r.USER_ID, r.START_TIME_LOCAL): r.STATUS for r in hist.trace_diff(old, new).collect()}
+    assert got == {(1, S30): "revised", (3, S0): "added", (4, S0): "removed"}
