@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers, in built-in functions only.
 
-A text is read as words (a run of over 16 characters counts as several). Of all runs of ``K`` words,
-a *closed syncmer* is one whose smallest inner run of ``S`` words, by hash, is its first or its
+A text is read as short pieces of words, of up to four characters each. Of all runs of ``K`` pieces,
+a *closed syncmer* is one whose smallest inner run of ``S`` pieces, by hash, is its first or its
 last. That depends on the run alone and not on what surrounds it, so texts that share a passage
 choose the same anchors in it, wherever it stands.
 """
@@ -35,7 +35,7 @@ def _anchor_hashes(text: Column) -> Column:
 
     A text of fewer than ``K`` words is a single anchor, and one without words has none.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,16}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S{1,4}"), F.lit(0))
 
     def chosen(inner: Column) -> Column:
         """``inner`` holds the hashes of all runs of S words; K = 2 S, so a run's edges cover it."""

@@ -68,7 +68,7 @@ def _predict(rows: DataFrame, model: LogisticRegressionModel | float, earlier: l
 
 
 def fit(
-    labelled: DataFrame, categories: list[str], rows_per_class: int = 3000, folds: int = 3, vocabulary: int = 10_000, penalty: float = 0.003
+    labelled: DataFrame, categories: list[str], rows_per_class: int = 3000, folds: int = 3, vocabulary: int = 10_000, penalty: float = 0.0005
 ) -> Chain:
     """Fit a chain on ``labelled`` (doc_id, text and a 0/1 column for each category, in chain order).
 
@@ -89,7 +89,7 @@ def fit(
         low, high = part.agg(F.min(category), F.max(category)).first()
         if low is None or low == high:
             return float(low or 0)
-        regression = LogisticRegression(labelCol=category, elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=25)
+        regression = LogisticRegression(labelCol=category, elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=30)
         return regression.fit(_features(part, earlier))
 
     links: list[tuple[str, LogisticRegressionModel | float]] = []
