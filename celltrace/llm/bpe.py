@@ -94,7 +94,7 @@ def text_encoder(pairs: BytePairEncoder) -> TextEncoder:
     import regex
 
     matches = regex.compile(SPLIT_PATTERN).findall
-    return TextEncoder(lambda run: [i for m in matches(run) for i in pairs.encode(m.encode("utf-8"))])
+    return TextEncoder(lambda runs: [[i for m in matches(run) for i in pairs.encode(m.encode("utf-8"))] for run in runs])
 
 
 def encoded(text: Column, rank_file: str) -> Column:

@@ -89,19 +89,19 @@ class Identifier:
         self.known: dict[str, int] = {}
         self.scores = np.empty((0, len(models.languages)))
 
-    def text_scores(self, text: str) -> np.ndarray:
-        """Log probability of a text in each language."""
-        words = text.lower().split()
-        new = list({w for w in words if w not in self.known})
+    def learn(self, texts: list[str | None]) -> None:
+        """Score the new words of many texts together, which is far faster than text by text."""
+        new = list({w for t in texts if t for w in t.lower().split()}.difference(self.known))
         if len(self.known) + len(new) > self.limit:
             self.known, self.scores = {}, self.scores[:0]
-            new = list(set(words))
+            new = list({w for t in texts if t for w in t.lower().split()})
         if new:
-            end = len(self.known) + len(new)
-            if end > len(self.scores):
-                self.scores = np.concatenate([self.scores, np.empty((end, self.scores.shape[1]))])
-            self.scores[end - len(new) : end] = self.models.word_scores(new)
-            self.known.update(zip(new, range(end - len(new), end), strict=True))
+            self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new)), strict=True))
+            self.scores = np.concatenate([self.scores, self.models.word_scores(new)])
+
+    def text_scores(self, text: str) -> np.ndarray:
+        """Log probability of a text, whose words are learned, in each language."""
+        words = text.lower().split()
         places = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return self.scores[places].sum(axis=0) + self.models.log_prior
 
@@ -160,7 +160,12 @@ def language(text: Column, models: PieceModels) -> Column:
     """
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_identifier(models).identify(t) for t in texts], columns=["lang", "score"])
+        identifier, found = _identifier(models), []
+        for i in range(0, len(texts), 500):
+            part = texts.iloc[i : i + 500].tolist()
+            identifier.learn(part)
+            found += map(identifier.identify, part)
+        return pd.DataFrame(found, columns=["lang", "score"])
 
     return identify(text)
 

@@ -7,6 +7,7 @@ ids of its runs between such spaces, and a worker needs to tokenize each distinc
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
@@ -18,34 +19,29 @@ _OPEN_SPACE = re.compile(r" (?!\S)")
 _CUT = re.compile(r" (?=\S)")
 
 
-class _Runs(dict):
-    """Ids of runs as bytes, filled on first use; emptied when it holds ``limit`` runs."""
-
-    def __init__(self, encode: Callable[[str], list[int]], lead: str, limit: int):
-        self._encode, self._lead, self._limit = encode, lead, limit
-
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= self._limit:
-            self.clear()
-        ids = self[run] = np.asarray(self._encode(self._lead + run), "<u4").tobytes()
-        return ids
-
-
 class TextEncoder:
     """Ids of whole texts as little-endian 32-bit arrays.
 
-    ``encode`` gives the ids of one string. ``keeps_spaces`` is False for a tokenizer that drops
-    all white space. The memory of known runs is bounded by ``limit``.
+    ``encode`` gives the ids of each of a list of strings. ``keeps_spaces`` is False for a
+    tokenizer that drops all white space. At most about ``limit`` runs are remembered.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], keeps_spaces: bool = True, limit: int = 400_000):
-        self._first = _Runs(encode, "", limit // 8)
-        self._rest = _Runs(encode, " " if keeps_spaces else "", limit)
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], keeps_spaces: bool = True, limit: int = 600_000):
+        self._encode, self._lead, self._limit = encode, " " if keeps_spaces else "", limit
+        self._known: dict[str, bytes] = {}
+
+    def _learn(self, runs: list[str], lead: str) -> list[bytes]:
+        return [np.array(ids, "<u4").tobytes() for ids in self._encode([lead + run for run in runs])]
 
     def ids(self, text: str | None) -> np.ndarray:
         text = text or ""
         first, *rest = _CUT.split(text) if _OPEN_SPACE.search(text) else text.split(" ")
-        return np.frombuffer(self._first[first] + b"".join(map(self._rest.__getitem__, rest)), "<u4")
+        new = list(set(rest).difference(self._known))
+        if len(self._known) + len(new) > self._limit:
+            self._known = {}
+            new = list(set(rest))
+        self._known.update(zip(new, self._learn(new, self._lead), strict=True))
+        return np.frombuffer(self._learn([first], "")[0] + b"".join(map(self._known.__getitem__, rest)), "<u4")
 
 
 @lru_cache(2)
@@ -56,9 +52,10 @@ def library_encoder(tokenizer_json: str, keeps_spaces: bool = True) -> TextEncod
     """
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return TextEncoder(lambda run: tokenizer.encode(run, add_special_tokens=False).ids, keeps_spaces)
+    return TextEncoder(lambda runs: [e.ids for e in tokenizer.encode_batch_fast(runs, add_special_tokens=False)], keeps_spaces)
 
 
 def read_text(path: str) -> str:
