@@ -41,7 +41,7 @@ def pairs_within_groups(df: DataFrame, group_cols: list[str], id_col: str, block
     ``df`` must hold each (group, id) at most once.
     """
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    p = df.join(sizes, group_cols).withColumn("_blocks", F.ceil(F.col("_size") / F.lit(block_size)).cast("int"))
+    p = df.join(sizes.where(F.col("_size") > 1), group_cols).withColumn("_blocks", F.ceil(F.col("_size") / F.lit(block_size)).cast("int"))
     p = p.withColumn("_block", F.pmod(F.xxhash64(id_col), F.col("_blocks")).cast("int"))
     left = p.select(
         *group_cols, F.col(id_col).alias("_u"), F.col("_block").alias("_lo"),
@@ -90,7 +90,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_link).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node of an undirected graph given as edges (a, b) of bigint ids.
 
     Returns USER_ID, COMPONENT_ID (the smallest id in the component) and COMPONENT_SIZE.
@@ -100,14 +100,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).where(F.col("a") != F.col("b"))
     e = e.select("a", "b").distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = _small_star(_large_star(e)).checkpoint()
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # After convergence every component is a star whose centre is its smallest id.
     labels = e.select(F.col("a").alias("USER_ID"), F.col("b").alias("COMPONENT_ID")).unionByName(
         e.select(F.col("b").alias("USER_ID"), F.col("b").alias("COMPONENT_ID"))

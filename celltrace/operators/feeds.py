@@ -71,10 +71,13 @@ def known_subscribers(feed: Feed) -> DataFrame:
 def subscriber_pseudonyms(feed: Feed, salt: str | None = None) -> DataFrame:
     """Each distinct subscriber key of the feed with its pseudonym.
 
-    Hashing once per subscriber instead of once per fact row keeps SHA-256 off the hot path:
-    there are orders of magnitude fewer subscribers than records.
+    Hashing per subscriber row instead of per fact row keeps SHA-256 off the hot path: there are
+    orders of magnitude fewer subscribers than records. Repeats are removed over both columns,
+    not the key alone: a later join on the key then shuffles this side anew, which lets adaptive
+    execution split a hot subscriber.
     """
-    return known_subscribers(feed).select("mobsubs_id", pseudonym("mobsubs_id", salt).alias("USER_ID"))
+    s = feed.subscribers.where(F.col("mobsubs_id").isNotNull())
+    return s.select("mobsubs_id", pseudonym("mobsubs_id", salt).alias("USER_ID")).dropDuplicates()
 
 
 def conform(

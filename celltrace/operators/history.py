@@ -70,11 +70,8 @@ def append_distinct(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """``n`` rows of a table, taken in key order so the sample is the same on every run.
-
-    Spark plans an ordered limit as a per-task top-n followed by a merge, so no full sort runs.
-    """
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
+    """Any ``n`` rows of a table, read from as few files as hold them."""
+    return df.limit(n)
 
 
 def merge_key_match(history: DataFrame, batch: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -153,3 +150,35 @@ def trace_diff(old: DataFrame, new: DataFrame, keys: Sequence[str] = KEYS) -> Da
         .where(F.col("STATUS").isNotNull())
         .select(*keys, "STATUS", "OLD_LATITUDE", "OLD_LONGITUDE", "NEW_LATITUDE", "NEW_LONGITUDE")
     )
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys on which two traces differ, with the position each holds.
+
+    STATUS is the first that applies: 'repeated' (either holds the key in several rows), 'added',
+    'removed' or 'changed'. Nulls compare equal. Of several positions the smallest is shown, null last.
+    """
+    position = F.struct(
+        F.col("LATITUDE").isNull(), "LATITUDE", F.col("LONGITUDE").isNull(), "LONGITUDE"
+    )
+    sides = old.select(*KEYS, position.alias("_at"), F.lit(True).alias("_old")).unionByName(
+        new.select(*KEYS, position.alias("_at"), F.lit(False).alias("_old"))
+    )
+    in_old = F.col("_old")
+    keys = sides.groupBy(*KEYS).agg(
+        F.count_if(in_old).alias("_n_old"),
+        F.count_if(~in_old).alias("_n_new"),
+        F.min(F.when(in_old, F.col("_at"))).alias("_o"),
+        F.min(F.when(~in_old, F.col("_at"))).alias("_n"),
+    )
+    status = (
+        F.when((F.col("_n_old") > 1) | (F.col("_n_new") > 1), "repeated")
+        .when(F.col("_n_old") == 0, "added")
+        .when(F.col("_n_new") == 0, "removed")
+        .when(~F.col("_o").eqNullSafe(F.col("_n")), "changed")
+    )
+    return keys.withColumn("STATUS", status).where(F.col("STATUS").isNotNull()).select(
+        *KEYS, "STATUS",
+        F.col("_o.LATITUDE").alias("OLD_LATITUDE"), F.col("_o.LONGITUDE").alias("OLD_LONGITUDE"),
+        F.col("_n.LATITUDE").alias("NEW_LATITUDE"), F.col("_n.LONGITUDE").alias("NEW_LONGITUDE"),
+    )

@@ -139,8 +139,6 @@ def _predict(pairs: DataFrame, best: DataFrame | None, model: str) -> DataFrame:
     keys = [pairs._plat.eqNullSafe(best._plat), pairs._plon.eqNullSafe(best._plon)]
     if model == "user_markov":
         keys.append(pairs.USER_ID == best.USER_ID)
-    else:
-        best = F.broadcast(best) if best.count() <= 1_000_000 else best
     j = pairs.join(best, keys, "left").select(pairs["*"], "_blat", "_blon")
     has_model = F.col("_blat").isNotNull()
     return j.withColumn("PRED_LATITUDE", F.when(has_model, F.col("_blat")).otherwise(F.col("_plat"))).withColumn(

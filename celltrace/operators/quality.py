@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from celltrace.functions import day_of, hour_start, normalize_subscriber_type, time_bucket
 from celltrace.functions.text import normalized_text
 from celltrace.operators.dedup import descending_time, first_by
-from celltrace.operators.feeds import all_records, feed_records, known_subscribers, observations
+from celltrace.operators.feeds import all_records, feed_records, known_subscribers, observations, subscriber_pseudonyms
 from celltrace.sources.feeds import Feed
 
 REASONS = ("null_subscriber", "unknown_subscriber", "null_cell", "unknown_cell", "null_time", "null_latitude")
@@ -40,7 +40,7 @@ def flagged_records(feed: Feed, *extra: str) -> DataFrame:
     exactly once.
     """
     rec = feed_records(feed, *extra)
-    subs = known_subscribers(feed).select(F.col("mobsubs_id").alias("_sub_id"), F.lit(True).alias("_known_sub"))
+    subs = subscriber_pseudonyms(feed).select(F.col("mobsubs_id").alias("_sub_id"), F.lit(True).alias("_known_sub"))
     cells = _cell_flags(feed)
     j = rec.join(subs, rec.SUBSCRIBER_KEY == subs._sub_id, "left").join(cells, rec.CELL_KEY == cells._cell_id, "left")
     null_sub = F.col("SUBSCRIBER_KEY").isNull()
@@ -95,8 +95,12 @@ def feed_quality(feeds: Sequence[Feed]) -> DataFrame:
         [f.facts.dropDuplicates().groupBy().count().select(F.lit(f.tag).alias("FEED"), F.col("count").alias("_distinct")) for f in feeds]
     )
     obs = observations(feeds).groupBy(F.col("TYPE").alias("FEED")).agg(F.count(F.lit(1)).alias("OBSERVATIONS"))
+    # A feed that delivered nothing has its row too.
+    tags = feeds[0].facts.sparkSession.createDataFrame([(f.tag,) for f in feeds], "FEED string")
     return (
-        flags.join(distinct_rows, "FEED", "left")
+        tags.join(flags, "FEED", "left")
+        .fillna(0)
+        .join(distinct_rows, "FEED", "left")
         .join(obs, "FEED", "left")
         .select(
             "FEED",
@@ -134,9 +138,8 @@ def unknown_subscribers(feeds: Sequence[Feed]) -> DataFrame:
     for f in feeds:
         rec = feed_records(f).where(F.col("SUBSCRIBER_KEY").isNotNull())
         own = known_subscribers(f).select(F.col("mobsubs_id").alias("SUBSCRIBER_KEY"))
-        missing = rec.join(own, "SUBSCRIBER_KEY", "left_anti").groupBy("FEED", "SUBSCRIBER_KEY").agg(
-            F.count(F.lit(1)).alias("ROWS")
-        )
+        counts = rec.groupBy("FEED", "SUBSCRIBER_KEY").agg(F.count(F.lit(1)).alias("ROWS"))
+        missing = counts.join(own, "SUBSCRIBER_KEY", "left_anti")
         others = _union([known_subscribers(o) for o in feeds if o.tag != f.tag]).distinct()
         others = others.select(F.col("mobsubs_id").alias("SUBSCRIBER_KEY"), F.lit(True).alias("_elsewhere"))
         frames.append(
@@ -392,9 +395,12 @@ def cell_usage(feeds: Sequence[Feed]) -> DataFrame:
 
 
 def data_volume(up_feed: Feed) -> DataFrame:
-    """Internet sessions and traffic volume per cell position and hour."""
+    """Internet sessions and traffic volume per cell position and hour.
+
+    A session counts once at each distinct position of its cell, however often the cell table repeats it.
+    """
     s = first_sessions(up_feed).where(F.col("start_time_local").isNotNull())
-    cells = up_feed.cells.where(F.col("latitude").isNotNull()).select("cell_id", "latitude", "longitude")
+    cells = up_feed.cells.where(F.col("latitude").isNotNull()).select("cell_id", "latitude", "longitude").distinct()
     j = s.join(cells, s.loc_fk == cells.cell_id)
     return j.groupBy(
         F.col("latitude").alias("LATITUDE"), F.col("longitude").alias("LONGITUDE"), hour_start("start_time_local").alias("HOUR_START")

@@ -46,7 +46,8 @@ def bursts(
         F.col("_prev").isNotNull(), F.col(time) > F.col("_prev") + gap
     ).otherwise(F.col("_prev_hour_last").isNull() | (F.col(time) > F.col("_prev_hour_last") + gap))
     e = e.withColumn("_start", F.when(starts, F.col(time)))
-    running = Window.partitionBy(key, "_h").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    # By range, so that records with the same time always share a burst, whatever their order.
+    running = Window.partitionBy(key, "_h").orderBy(time).rangeBetween(Window.unboundedPreceding, 0)
     e = e.withColumn("_in_hour", F.max("_start").over(running))
     per_hour = e.groupBy(key, "_h").agg(F.max("_start").alias("_hour_start_max"))
     earlier = Window.partitionBy(key).orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)

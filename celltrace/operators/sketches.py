@@ -15,7 +15,7 @@ from celltrace.functions import day_of, hour_start
 LOCATION = ("LATITUDE", "LONGITUDE")
 
 
-def approx_hourly_presence(trace: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_hourly_presence(trace: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct users (never below 1) and exact rows per location and hour."""
     return trace.groupBy(*LOCATION, hour_start("START_TIME_LOCAL").alias("HOUR_START")).agg(
         F.greatest(F.lit(1), F.approx_count_distinct("USER_ID", rsd)).cast("bigint").alias("USERS_APPROX"),

@@ -6,13 +6,12 @@ watermark is the minimum over sources. A record is dropped by stateful operators
 time is below the watermark in force for its micro-batch. Here micro-batches are the records
 loaded within each trigger interval, in load order.
 
-The per-batch maxima form a table with one row per trigger interval (bounded by the load period,
-not by the data volume), so the running maxima over it are cheap, and it is broadcast back to the
-records by its checked row bound.
+There is no watermark, and nothing is dropped, until every feed has delivered a record. A record
+dated in the future counts like any other, as it does in the stream: it pushes its feed's watermark
+ahead, which this report then shows.
 
-Records whose event time is after their load time cannot be right (they are reported by the
-implausible-time check) and would push the watermark ahead of all real data, so they are left
-out before the watermark is computed.
+The per-batch maxima form a table with one row per trigger interval (bounded by the load period,
+not by the data volume), so the running maxima over it are cheap.
 """
 
 from __future__ import annotations
@@ -26,24 +25,16 @@ from celltrace.functions import hour_start
 from celltrace.operators.feeds import all_records
 from celltrace.sources.feeds import FEED_TAGS, Feed
 
-MAX_BATCHES_TO_BROADCAST = 1_000_000
-
 
 def dropped_by_watermark(feeds: Sequence[Feed], delay_minutes: int = 60) -> DataFrame:
     """Records below the watermark of their (hourly) micro-batch, with the watermark and lateness."""
-    rec = all_records(feeds).where(
-        F.col("START_TIME_LOCAL").isNotNull() & (F.col("START_TIME_LOCAL") <= F.col("LOADED_AT"))
-    ).withColumn(
-        "BATCH_START", hour_start("LOADED_AT")
-    )
+    rec = all_records(feeds).where(F.col("START_TIME_LOCAL").isNotNull()).withColumn("BATCH_START", hour_start("LOADED_AT"))
     maxima = rec.groupBy("BATCH_START").pivot("FEED", list(FEED_TAGS)).agg(F.max("START_TIME_LOCAL"))
     before = Window.orderBy("BATCH_START").rowsBetween(Window.unboundedPreceding, -1)
     seen = [F.max(F.col(f"`{tag}`")).over(before) for tag in FEED_TAGS]
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(delay_minutes))
-    batches = maxima.select("BATCH_START", (F.least(*seen) - delay).alias("WATERMARK"))
-    n_batches = batches.count()
-    if n_batches <= MAX_BATCHES_TO_BROADCAST:
-        batches = F.broadcast(batches)
+    all_seen = F.forall(F.array(*seen), lambda t: t.isNotNull())
+    batches = maxima.select("BATCH_START", F.when(all_seen, F.least(*seen) - delay).alias("WATERMARK"))
     late = rec.join(batches, "BATCH_START").where(F.col("START_TIME_LOCAL") < F.col("WATERMARK"))
     return late.select(
         "FEED",

@@ -9,10 +9,13 @@ from celltrace.functions import pseudonym
 from celltrace.operators import colocation, sketches
 from celltrace.operators import mobility as m
 from celltrace.operators.feeds import OBSERVATIONS_SQL, observations
+from celltrace.operators.panel import flagged_jumps, hourly_positions
 from celltrace.operators.quality import subscriber_types
 from celltrace.operators.reidentification import unicity
 from celltrace.operators.similarity import similar_users
 from celltrace.operators.trace import TRACE_SQL, slot_contention, trace
+from celltrace.plans.workspace import new_run_dir
+from celltrace.sources.schemas import TRACE
 from celltrace.sources.tables import read_feeds
 
 
@@ -48,6 +51,18 @@ def location_transition_model(spark: SparkSession, source_dir: str) -> DataFrame
     return m.transition_model(_trace(spark, source_dir))
 
 
+def clean_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trace without impossible jumps, which go to a table of their own beside it."""
+    run = new_run_dir(spark, "clean_trace")
+    flagged_jumps(trace(read_feeds(spark, source_dir))).write.partitionBy("IS_JUMP").parquet(f"{run}/judged")
+    return spark.read.schema(TRACE).parquet(f"{run}/judged/IS_JUMP=false")
+
+
+def hourly_position_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's last known position at every full hour."""
+    return hourly_positions(trace(read_feeds(spark, source_dir)))
+
+
 def stay_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.stay_segments(_trace(spark, source_dir))
 

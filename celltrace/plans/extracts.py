@@ -65,7 +65,8 @@ def export_row_cap(spark: SparkSession, source_dir: str, max_rows: int | None =
 def observation_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full-resolution observation export, clustered by user and read back."""
     out = f"{new_run_dir(spark, 'observation_extract')}/observations"
-    write_counted(observations(read_feeds(spark, source_dir)), out, method="range")
+    rows = write_counted(observations(read_feeds(spark, source_dir)), out, method="range")
+    log.info("wrote %d observations to %s", rows, out)
     return spark.read.schema(OBSERVATIONS).parquet(out)
 
 

@@ -13,8 +13,8 @@ from celltrace.plans.export import stage
 from celltrace.plans.history_store import HistoryStore, write_partitioned
 from celltrace.plans.refresh import refresh
 from celltrace.plans.workspace import new_run_dir
-from celltrace.sources.schemas import PARTITIONED_TRACE, TRACE
-from celltrace.sources.tables import read_feeds, read_history_table
+from celltrace.sources.schemas import PARTITIONED_TRACE, TRACE, TRACE_HISTORY
+from celltrace.sources.tables import read_feeds, read_history_table, read_table
 
 # The feed week that overlaps the history table: the batch of the weekly upsert.
 UPSERT_WEEK = (dt.datetime(2026, 3, 16), dt.datetime(2026, 3, 23))
@@ -49,13 +49,13 @@ def history_append_all(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.append_all(read_history_table(spark, source_dir), trace_rows)
 
 
-def history_append_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
-    """History and the whole trace appended without repeated rows, written to a new
-    date-partitioned folder (the old history is not touched) and read back."""
+def history_append_distinct(spark: SparkSession, source_dir: str, partition_by: str = "SLOT_DATE") -> DataFrame:
+    """History and the whole trace appended without repeated rows, written to a new folder
+    partitioned by ``partition_by`` (the old history is not touched) and read back."""
     run = new_run_dir(spark, "history_append_distinct")
     batch = _staged_trace(spark, source_dir, run)
     out = f"{run}/history_next"
-    write_partitioned(hist.append_distinct(read_history_table(spark, source_dir), batch), out)
+    write_partitioned(hist.append_distinct(read_history_table(spark, source_dir), batch), out, partition_by)
     return spark.read.schema(PARTITIONED_TRACE).option("basePath", out).parquet(out).drop("SLOT_DATE")
 
 
@@ -68,6 +68,12 @@ def history_first_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_trace()
 
 
+def trace_snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a rerun changed in a staged weekly trace, key by key, before it reaches the history."""
+    old, new = (read_table(spark, source_dir, t, TRACE_HISTORY) for t in ("staged_trace", "staged_trace_rerun"))
+    return hist.snapshot_diff(old.toDF(*TRACE.fieldNames()), new.toDF(*TRACE.fieldNames()))
+
+
 def history_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     """Ten rows of the history table."""
     return hist.preview(read_history_table(spark, source_dir), n)
@@ -150,11 +156,6 @@ def history_append_distinct_sql(trace_sql: str) -> str:
     return f"{HISTORY_SQL} union select * from ({trace_sql}) t"
 
 
-HISTORY_PREVIEW_SQL = f"""
-select * from ({HISTORY_SQL}) h
-order by USER_ID asc nulls first, START_TIME_LOCAL asc nulls first, LATITUDE asc nulls first, LONGITUDE asc nulls first
-limit 10"""
-
 HISTORY_PARTITIONED_WRITE_SQL = f"select *, cast(START_TIME_LOCAL as date) as SLOT_DATE from ({HISTORY_SQL}) h"
 
 HISTORY_KEY_DUPLICATES_SQL = """

@@ -42,20 +42,22 @@ def with_slot_date(df: DataFrame) -> DataFrame:
     return df.select(*TRACE_COLUMNS, day_of("START_TIME_LOCAL").alias(PARTITION))
 
 
-def write_partitioned(df: DataFrame, path: str) -> None:
-    """Write trace rows as Parquet with one folder per SLOT_DATE.
+def write_partitioned(df: DataFrame, path: str, partition_by: str = PARTITION, files: int = 8) -> None:
+    """Write trace rows as Parquet with one folder per value of ``partition_by`` (SLOT_DATE).
 
-    Rows are hash-partitioned on (date, user) and sorted by date, user and slot, so each task
-    writes one file per date it holds, clustered by user. A (date, user) pair holds at most one
-    row per 30-second slot, so no task can be overloaded by a busy user or a busy date, and no
-    sampling pass re-runs the upstream plan as range partitioning would.
+    Users are dealt into ``files`` groups, and each group of a folder is one file, clustered by
+    user. So a busy date is shared by several tasks, and the number of files does not grow with
+    the number of shuffle partitions. Raise ``files`` when a date outgrows that many tasks.
     """
     dated = with_slot_date(df)
+    if partition_by not in dated.columns:
+        raise ValueError(f"partition_by must be one of {', '.join(dated.columns)}, got {partition_by!r}")
+    group = F.pmod(F.xxhash64("USER_ID"), F.lit(files))
     (
-        dated.repartition(PARTITION, "USER_ID")
-        .sortWithinPartitions(PARTITION, "USER_ID", "START_TIME_LOCAL")
+        dated.repartition(partition_by, group)
+        .sortWithinPartitions(partition_by, "USER_ID", "START_TIME_LOCAL")
         .write.mode("errorifexists")
-        .partitionBy(PARTITION)
+        .partitionBy(partition_by)
         .parquet(path)
     )
 
@@ -79,8 +81,28 @@ class HistoryStore:
         return self.fs.exists(self.root)
 
     def read(self) -> DataFrame:
-        """All history rows with SLOT_DATE, read from the root with the declared schema."""
-        return self.spark.read.schema(PARTITIONED_TRACE).option("basePath", self.root).parquet(self.root)
+        """All history rows with SLOT_DATE, read with the declared schema.
+
+        A date that a stopped run has moved aside and not yet replaced is read from there.
+        """
+        rows = self._read(self.root, [self.root])
+        for run, parts in self._aside().items():
+            rows = rows.unionByName(self._read(f"{run}/superseded", [f"{run}/superseded/{p}" for p in parts]))
+        return rows
+
+    def _read(self, base: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(PARTITIONED_TRACE).option("basePath", base).parquet(*paths)
+
+    def _aside(self) -> dict[str, list[str]]:
+        """Date folders that unfinished switches moved aside and the root lacks, by run folder."""
+        aside = {}
+        for name in sorted(self.fs.list_dirs(self.runs)):
+            run = f"{self.runs}/{name}"
+            if self.fs.exists(f"{run}/_SWITCHING") and not self.fs.exists(f"{run}/_DONE"):
+                parts = [p for p in self.fs.list_dirs(f"{run}/superseded") if not self.fs.exists(f"{self.root}/{p}")]
+                if parts:
+                    aside[run] = parts
+        return aside
 
     def read_trace(self) -> DataFrame:
         return self.read().select(*TRACE_COLUMNS)

@@ -15,6 +15,9 @@ from celltrace.operators.places import stay_places
 from celltrace.operators.quality import subscriber_types
 from celltrace.operators.trace import trace
 from celltrace.operators.watermark import dropped_by_watermark
+from celltrace.plans.export import write_counted
+from celltrace.plans.workspace import new_run_dir
+from celltrace.sources.schemas import TRACE
 from celltrace.sources.tables import read_feeds
 
 TEST_FROM = dt.datetime(2026, 4, 6)
@@ -36,7 +39,10 @@ def m2m_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_location_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next-slot location predictions for the trace rows from 2026-04-06 on."""
-    return learning.next_location_predictions(trace(read_feeds(spark, source_dir)), TEST_FROM)
+    # Every candidate model reads the trace, so it is extracted once and written.
+    path = new_run_dir(spark, "next_location_predictor")
+    write_counted(trace(read_feeds(spark, source_dir)), path)
+    return learning.next_location_predictions(spark.read.schema(TRACE).parquet(path), TEST_FROM)
 
 
 def stay_location_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -277,7 +277,8 @@ CELL_USAGE_PER_FEED_SQL = " union all ".join(
 DATA_VOLUME_PER_LOCATION_HOUR_SQL = f"""
 select c.latitude as LATITUDE, c.longitude as LONGITUDE, date_trunc('hour', s.start_time_local) as HOUR_START,
        count(distinct s.session_id) as SESSIONS, sum(s.bytes_up)::bigint as BYTES_UP, sum(s.bytes_down)::bigint as BYTES_DOWN
-from ({_FIRST_SESSIONS_SQL}) s join cells_up c on c.cell_id = s.loc_fk
+from ({_FIRST_SESSIONS_SQL}) s
+join (select distinct cell_id, latitude, longitude from cells_up) c on c.cell_id = s.loc_fk
 where c.latitude is not null and s.start_time_local is not null
 group by all"""
 

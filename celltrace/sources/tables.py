@@ -16,8 +16,16 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read one table of ``source_dir`` with its declared schema."""
-    return spark.read.schema(schema or TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one table of ``source_dir`` with its declared schema.
+
+    A declared column that the files lack is an error; Spark would fill it with nulls.
+    """
+    schema, path = schema or TABLE_SCHEMAS[name], table_path(source_dir, name)
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [c for c in schema.fieldNames() if c.lower() not in present]
+    if missing:
+        raise ValueError(f"table {name} lacks the declared column(s) {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_feed(spark: SparkSession, source_dir: str, spec: FeedSpec) -> Feed:

@@ -29,7 +29,6 @@ CASES = {
     "history_append_all": (history_jobs.history_append_all, history_jobs.history_append_all_sql(TRACE)),
     "history_append_distinct": (history_jobs.history_append_distinct, history_jobs.history_append_distinct_sql(TRACE)),
     "history_first_load": (history_jobs.history_first_load, TRACE),
-    "history_preview": (history_jobs.history_preview, history_jobs.HISTORY_PREVIEW_SQL),
     "history_partitioned_write": (history_jobs.history_partitioned_write, history_jobs.HISTORY_PARTITIONED_WRITE_SQL),
     "history_refresh": (history_jobs.history_refresh, history_jobs.history_refresh_sql(TRACE)),
     "merge_key_match": (history_jobs.merge_key_match, history_jobs.merge_key_match_sql(TRACE)),

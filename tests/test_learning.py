@@ -70,10 +70,7 @@ def test_watermark_drops_match_brute_force(spark, data_dir):
     got = {(r.FEED, r.RECORD_ID, r.LOADED_AT) for r in dropped_by_watermark(feeds, 60).collect()}
     from celltrace.operators.feeds import all_records
 
-    rows = [
-        r for r in all_records(feeds).collect()
-        if r.START_TIME_LOCAL is not None and r.START_TIME_LOCAL <= r.LOADED_AT
-    ]
+    rows = [r for r in all_records(feeds).collect() if r.START_TIME_LOCAL is not None]
     def batch(t):
         return t.replace(minute=0, second=0, microsecond=0)
 
@@ -84,6 +81,6 @@ def test_watermark_drops_match_brute_force(spark, data_dir):
         for o in rows:
             if batch(o.LOADED_AT) < b:
                 seen[o.FEED] = max(seen.get(o.FEED, o.START_TIME_LOCAL), o.START_TIME_LOCAL)
-        if seen and r.START_TIME_LOCAL < min(seen.values()) - dt.timedelta(minutes=60):
+        if len(seen) == len(feeds) and r.START_TIME_LOCAL < min(seen.values()) - dt.timedelta(minutes=60):
             want.add((r.FEED, r.RECORD_ID, r.LOADED_AT))
     assert got == want
