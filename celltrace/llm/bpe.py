@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from celltrace.llm.tokens import TextEncoder
+from celltrace.llm.tokens import TextEncoder, packed
 
 #: Public split pattern of the byte-level vocabulary: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,7 +94,10 @@ def text_encoder(pairs: BytePairEncoder) -> TextEncoder:
     import regex
 
     matches = regex.compile(SPLIT_PATTERN).findall
-    return TextEncoder(lambda runs: [[i for m in matches(run) for i in pairs.encode(m.encode("utf-8"))] for run in runs])
+    return TextEncoder(
+        lambda runs: [packed([i for m in matches(run) for i in pairs.encode(m.encode("utf-8"))]) for run in runs],
+        encode_words=lambda words: [packed(pairs.encode(b" " + w.encode("utf-8"))) for w in words],
+    )
 
 
 def encoded(text: Column, rank_file: str) -> Column:
@@ -104,7 +107,7 @@ def encoded(text: Column, rank_file: str) -> Column:
     @F.pandas_udf("ids binary, decoded binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
         pairs, encoder = _encoders(rank_file)
-        ids = [encoder.ids(t) for t in texts]
+        ids = encoder.all_ids(texts)
         return pd.DataFrame({"ids": [i.tobytes() for i in ids], "decoded": [pairs.decode(i) for i in ids]})
 
     return encode(text)

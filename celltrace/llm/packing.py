@@ -65,7 +65,7 @@ def tokenized(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
         encoder, end = library_encoder(tokenizer_json, keeps_spaces=False), np.array([end_id], "<u4")
         for batch in batches:
             if len(batch):
-                ids = [np.concatenate([encoder.ids(t), end]) for t in batch["text"]]
+                ids = [np.concatenate([i, end]) for i in encoder.all_ids(batch["text"])]
                 yield pd.DataFrame({
                     "key": batch["key"], "curve": curve_keys(ids), "n_tokens": [len(i) for i in ids],
                     "ids": [(i.astype("<u2") if i.max() < 1 << 16 else i).tobytes() for i in ids],

@@ -80,9 +80,9 @@ def write_token_files(
             }])
 
         for batch in batches:
-            for doc_id, text in zip(batch["key"], batch["text"], strict=True):
+            for doc_id, text_ids in zip(batch["key"], encoder.all_ids(batch["text"]), strict=True):
                 doc_ids.append(int(doc_id) if doc_id else None)
-                ids.append(np.concatenate([encoder.ids(text), end]))
+                ids.append(np.concatenate([text_ids, end]))
                 held += len(ids[-1])
                 if held >= block_tokens:
                     yield row()
