@@ -8,7 +8,10 @@ that have not seen the row (out of fold), so later links learn from what they wi
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -85,25 +88,30 @@ def fit(
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, binary=True).fit(rows)
     rows = counter.transform(rows).drop("words")
 
-    def model(part: DataFrame, category: str, earlier: list[str]) -> LogisticRegressionModel | float:
-        low, high = part.agg(F.min(category), F.max(category)).first()
-        if low is None or low == high:
-            return float(low or 0)
-        regression = LogisticRegression(labelCol=category, elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=30)
-        return regression.fit(_features(part, earlier))
-
     links: list[tuple[str, LogisticRegressionModel | float]] = []
     earlier: list[str] = []
     for category in categories:
         rows = rows.cache()
-        links.append((category, model(rows, category, earlier)))
-        if category != categories[-1]:
-            target, parts = f"{category}_label", []
-            for k in range(folds):
-                held_out = rows.where(F.col("fold") == k).withColumnRenamed(category, target)
-                parts.append(_predict(held_out, model(rows.where(F.col("fold") != k), category, earlier), earlier, category))
-            rows = parts[0]
-            for part in parts[1:]:
-                rows = rows.unionByName(part)
+        # One row per fold reaches the driver.
+        seen = rows.groupBy("fold").agg(F.min(category), F.max(category)).collect()
+
+        def model(left_out: int | None, rows=rows, category=category, seen=seen) -> LogisticRegressionModel | float:
+            values = {v for k, *ends in seen if k != left_out for v in ends if v is not None}
+            if len(values) < 2:
+                return float(max(values, default=0))
+            part = rows if left_out is None else rows.where(F.col("fold") != left_out)
+            regression = LogisticRegression(labelCol=category, elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=30)
+            return regression.fit(_features(part, earlier))
+
+        last = category == categories[-1]
+        # The models of a category don't need each other, and each is a long row of short jobs.
+        with ThreadPool(folds + 1) as pool:
+            final, *without = pool.map(inheritable_thread_target(labelled.sparkSession)(model), [None] if last else [None, *range(folds)])
+        links.append((category, final))
+        if not last:
+            target = f"{category}_label"
+            labels = rows.withColumnRenamed(category, target)
+            parts = [_predict(labels.where(F.col("fold") == k), m, earlier, category) for k, m in enumerate(without)]
+            rows = reduce(DataFrame.unionByName, parts)
             earlier.append(category)
     return Chain(counter, links)
