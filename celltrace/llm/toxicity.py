@@ -1,7 +1,7 @@
 """Toxicity by a chain of linear classifiers.
 
-Categories are predicted one after another. Each model sees which frequent words a text holds and
-the probabilities of all earlier categories. For training, those probabilities come from models
+Categories are predicted one after another. Each model sees which frequent words and shared stems a
+text holds and the probabilities of all earlier categories. For training, those probabilities come from models
 that have not seen the row (out of fold), so later links learn from what they will meet in use.
 """
 
@@ -26,12 +26,32 @@ KINDS = {
     "contempt": ["disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"],
 }
 
+#: Letters of a stem. Cutting words there joins most inflected and compound forms, in many languages.
+STEM = 5
+
 
 def words(text: Column) -> Column:
     """Distinct lower-case words of a text; none for null."""
     return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), F.lit(0)))
 
 
+def terms(text: Column) -> Column:
+    """Distinct words of a text, and with a hyphen each stem that two or more of them share.
+
+    Languages that inflect or compound freely spell one abusive stem in ever new words.
+    """
+
+    def shared(stems: Column) -> Column:
+        repeated = F.filter(stems, lambda stem, i: stem == F.get(stems, i - 1))
+        return F.transform(F.array_distinct(repeated), lambda stem: F.concat(stem, F.lit("-")))
+
+    def with_stems(found: Column) -> Column:
+        stems = F.transform(F.filter(found, lambda w: F.char_length(w) >= STEM), lambda w: F.substring(w, 1, STEM))
+        return F.concat(found, F.flatten(F.transform(F.array(F.sort_array(stems)), shared)))
+
+    return F.element_at(F.transform(F.array(words(text)), with_stems), 1)
+
+
 def with_kinds(labelled: DataFrame, kinds: dict[str, list[str]] = KINDS) -> DataFrame:
     """Add a 0/1 column for each kind to ``labelled`` (text, toxic), from the label and the kind's words."""
     found = words(F.col("text"))
@@ -49,7 +69,7 @@ class Chain:
 
     def transform(self, docs: DataFrame, keep: list[str]) -> DataFrame:
         """Columns ``keep`` of ``docs`` and each category's probability, over whole texts."""
-        rows = docs.select(F.struct(*keep).alias("kept"), words(F.col("text")).alias("words"))
+        rows = docs.select(F.struct(*keep).alias("kept"), terms(F.col("text")).alias("terms"))
         if self.vocabulary:
             rows = self.vocabulary.transform(rows)
         earlier: list[str] = []
@@ -76,17 +96,17 @@ def fit(
     """Fit a chain on ``labelled`` (doc_id, text and a 0/1 column for each category, in chain order).
 
     About ``rows_per_class`` documents of each value of the last category are read, chosen by a
-    hash of doc_id. ``vocabulary`` bounds the number of words that models see; the most frequent
+    hash of doc_id. ``vocabulary`` bounds the number of terms that models see; the most frequent
     stay. A category with one value only gets that value as its probability; without any word to
     learn from, all get 0.
     """
     sample = sample_per_class(labelled, categories[-1], "doc_id", rows_per_class)
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(folds)).alias("fold")
-    rows = written(sample.select(fold, words(F.col("text")).alias("words"), *categories), "toxicity-sample").coalesce(4)
-    if rows.where(F.size("words") > 0).isEmpty():
+    rows = written(sample.select(fold, terms(F.col("text")).alias("terms"), *categories), "toxicity-sample").coalesce(4)
+    if rows.where(F.size("terms") > 0).isEmpty():
         return Chain(None, [(c, 0.0) for c in categories])
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary, binary=True).fit(rows)
-    rows = counter.transform(rows).drop("words")
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=vocabulary, binary=True).fit(rows)
+    rows = counter.transform(rows).drop("terms")
 
     links: list[tuple[str, LogisticRegressionModel | float]] = []
     earlier: list[str] = []
