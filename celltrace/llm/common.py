@@ -36,10 +36,16 @@ def bucket_of(key: Column, splits: list[int]) -> Column:
     return F.size(F.filter(starts, lambda s: s <= key))
 
 
-def sample_per_class(df: DataFrame, label: str, key: str, rows: int) -> DataFrame:
+def class_counts(df: DataFrame, label: str) -> dict:
+    """Number of rows of every non-null value of ``label``."""
+    return {r[0]: r[1] for r in df.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+
+
+def sample_per_class(df: DataFrame, label: str, key: str, rows: int, counts: dict | None = None) -> DataFrame:
     """About ``rows`` rows of every non-null value of ``label``, chosen by a hash of ``key``, so the
-    same rows are chosen on every run and no row travels to choose them."""
-    counts = {r[0]: r[1] for r in df.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
+    same rows are chosen on every run and no row travels to choose them. ``counts`` are the
+    :func:`class_counts`, if already known."""
+    counts = class_counts(df, label) if counts is None else counts
     if not counts:
         return df.limit(0)
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows / n))]), F.col(label))

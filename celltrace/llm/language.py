@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.llm.common import sample_per_class
+from celltrace.llm.common import class_counts, sample_per_class
 
 #: What a text without letters, or no text at all, is called.
 UNDETERMINED = "und"
@@ -118,7 +118,7 @@ def fit(docs: DataFrame, vocabulary: bytes, docs_per_language: int = 3000, smoot
     """Piece probabilities from ``docs`` (doc_id, text, lang) for a SentencePiece model's vocabulary.
 
     About ``docs_per_language`` documents of each language are read, chosen by a hash of doc_id.
-    Rows with a null text or lang teach nothing. Without any, every text is undetermined.
+    The languages' shares are those among all of ``docs``. Rows with a null text or lang teach nothing. Without any, every text is undetermined.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,12 +128,15 @@ def fit(docs: DataFrame, vocabulary: bytes, docs_per_language: int = 3000, smoot
                 ids = pieces.encode([t.lower() for t in texts], num_threads=1)
                 counts = np.bincount(np.concatenate([np.asarray(i, np.int64) for i in ids]), minlength=1)
                 used = np.flatnonzero(counts)
-                yield pd.DataFrame({"lang": lang, "piece": used, "n": counts[used], "docs": len(texts) * (used == used[:1])})
+                yield pd.DataFrame({"lang": lang, "piece": used, "n": counts[used]})
 
-    sample = sample_per_class(docs.where(F.col("text").isNotNull()), "lang", "doc_id", docs_per_language)
+    learning = docs.where(F.col("text").isNotNull())
+    sizes = class_counts(learning, "lang")
+    sample = sample_per_class(learning, "lang", "doc_id", docs_per_language, sizes)
     # At most one row for each language and piece of the vocabulary reaches the driver.
-    counted = sample.select("lang", "text").mapInPandas(count, "lang string, piece int, n long, docs long")
-    totals = counted.groupBy("lang", "piece").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).toPandas()
+    counted = sample.select("lang", "text").mapInPandas(count, "lang string, piece int, n long")
+    totals = counted.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
+    totals["docs"] = totals["lang"].map(sizes).where(~totals["lang"].duplicated(), 0)
     return from_counts(totals, _vocabulary(vocabulary), smoothing)
 
 
