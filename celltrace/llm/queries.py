@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from celltrace.llm import bpe, fingerprints, language, line_dedup, packing, quality, simhash, token_files, topk, toxicity
+from celltrace.llm import bpe, fingerprints, language, line_dedup, packing, page_text, quality, simhash, token_files, topk, toxicity, whitening
 from celltrace.llm.tokens import read_text
 from celltrace.plans.workspace import new_run_dir
 
@@ -112,3 +112,24 @@ def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id", (fold(4) == 2).alias("held_out"), found).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
     )
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first eight whitened components of every row of ``embeddings``, one row for each component."""
+    shifted = F.transform(topk.quantized(F.col("embedding"), 1024), lambda x: x + 100_000)
+    rows, fit = whitening.whiten(read(spark, source_dir, "embeddings").select(F.col("vec_id").alias("id"), shifted.alias("vector")))
+    sums = F.array(*[F.lit(s) for s in fit.sums]).cast("array<bigint>")
+    gaps = F.zip_with("vector", sums, lambda x, s: (x * fit.n - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda total, gap: (total + gap * gap).cast("decimal(38,0)"))
+    explained = F.array(*[F.lit(v / fit.total) for v in fit.variances]).cast("array<double>")
+    rows = rows.select(F.col("id").alias("vec_id"), deviation.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def main_page_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = page_text.page_text(read(spark, source_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
