@@ -211,7 +211,8 @@ def k_anonymity(trace: DataFrame, k: int = 5) -> DataFrame:
     return agg.withColumn("RARE_SHARE", F.col("RARE_ROWS") / F.col("ROWS"))
 
 
-def _grid(c: str) -> Column:
+def grid_cell(c: str) -> Column:
+    """The lower edge of the 0.01-degree grid cell that holds a coordinate, taken at 5 decimals."""
     return F.floor(F.col(c).cast("decimal(12,5)"), F.lit(2)).cast("decimal(7,2)")
 
 
@@ -221,8 +222,8 @@ def generalized_trace(trace: DataFrame) -> DataFrame:
     return trace.groupBy(
         "USER_ID",
         hour_start("START_TIME_LOCAL").alias("HOUR_START"),
-        _grid("LATITUDE").alias("LAT_CELL"),
-        _grid("LONGITUDE").alias("LON_CELL"),
+        grid_cell("LATITUDE").alias("LAT_CELL"),
+        grid_cell("LONGITUDE").alias("LON_CELL"),
     ).agg(F.count(F.lit(1)).alias("SLOTS"))
 
 

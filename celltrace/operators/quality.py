@@ -302,7 +302,7 @@ def implausible_times(feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-SESSION_ORDER = ("loaded_at", "start_time_local", "loc_fk", "imsi_fk", "apn", "bytes_up", "bytes_down")
+SESSION_ORDER = ("loaded_at", "start_time_local", "loc_fk", "imsi_fk", "bytes_up", "bytes_down", "apn")
 
 
 def first_sessions(up_feed: Feed) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.functions import pseudonym
-from celltrace.operators import colocation, sketches
+from celltrace.operators import colocation, gravity, sketches, spread
 from celltrace.operators import mobility as m
 from celltrace.operators.feeds import OBSERVATIONS_SQL, observations
 from celltrace.operators.panel import flagged_jumps, hourly_positions
@@ -14,6 +14,7 @@ from celltrace.operators.quality import subscriber_types
 from celltrace.operators.reidentification import unicity
 from celltrace.operators.similarity import similar_users
 from celltrace.operators.trace import TRACE_SQL, slot_contention, trace
+from celltrace.plans.export import write_counted
 from celltrace.plans.workspace import new_run_dir
 from celltrace.sources.schemas import TRACE
 from celltrace.sources.tables import read_feeds
@@ -23,6 +24,13 @@ def _trace(spark: SparkSession, source_dir: str) -> DataFrame:
     return trace(read_feeds(spark, source_dir))
 
 
+def _written_trace(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """The trace, extracted once for a job that reads it several times."""
+    path = new_run_dir(spark, job)
+    write_counted(_trace(spark, source_dir), path)
+    return spark.read.schema(TRACE).parquet(path)
+
+
 def home_location(spark: SparkSession, source_dir: str) -> DataFrame:
     return m.home_location(_trace(spark, source_dir))
 
@@ -54,8 +62,10 @@ def location_transition_model(spark: SparkSession, source_dir: str) -> DataFrame
 def clean_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """The trace without impossible jumps, which go to a table of their own beside it."""
     run = new_run_dir(spark, "clean_trace")
-    flagged_jumps(trace(read_feeds(spark, source_dir))).write.partitionBy("IS_JUMP").parquet(f"{run}/judged")
-    return spark.read.schema(TRACE).parquet(f"{run}/judged/IS_JUMP=false")
+    judged = flagged_jumps(trace(read_feeds(spark, source_dir)))
+    judged.write.partitionBy("IS_JUMP").parquet(f"{run}/judged")
+    # Read from the root: a folder is missing where no row, or every row, is a jump.
+    return spark.read.schema(judged.schema).parquet(f"{run}/judged").where(~F.col("IS_JUMP")).select(*TRACE.fieldNames())
 
 
 def hourly_position_panel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,6 +123,16 @@ def subscriber_type_mix_per_location(spark: SparkSession, source_dir: str) -> Da
     return m.type_mix(_trace(spark, source_dir), user_types(spark, source_dir))
 
 
+def exposure_spread(spark: SparkSession, source_dir: str, seed: int | None = None) -> DataFrame:
+    """When something passed on by presence could have reached each user from ``seed``, by default the user seen most."""
+    return spread.exposure(_written_trace(spark, source_dir, "exposure_spread"), seed)
+
+
+def gravity_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How moves between two places depend on their numbers of users and their distance."""
+    return gravity.fit(gravity.flows(_written_trace(spark, source_dir, "gravity_model_fit")))
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 _T = f"({TRACE_SQL}) t"
@@ -296,3 +316,5 @@ def similar_users_minhash(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trace_unicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return unicity(_trace(spark, source_dir))
+
+EXPOSURE_SPREAD_SQL = spread.EXPOSURE_SQL.format(trace=TRACE_SQL)

@@ -7,6 +7,8 @@ Layout under a history root ``R``:
 - ``R._runs/<run>/superseded/SLOT_DATE=<date>/``: the rows those dates held before, kept so that
   a stopped run can be undone; removing old runs is left to the retention policy.
 - ``R._runs/<run>/_SWITCHING`` and ``_DONE``: markers around the switch.
+- ``R._erased/``: ids of users whose rows no later batch may bring back.
+- ``R._unmatched/<run>/``: rows that a change of pseudonyms could not carry over.
 
 A refresh writes the new rows of the touched dates beside the history and only then switches
 each date with two renames: the old folder aside, the new one in. A date is never rewritten in
@@ -73,6 +75,8 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.runs = f"{self.root}._runs"
+        self.erased = f"{self.root}._erased"
+        self.unmatched = f"{self.root}._unmatched"
         self.fs = FileSystem(spark, self.root)
 
     # -- reading ----------------------------------------------------------------------------
@@ -107,9 +111,30 @@ class HistoryStore:
     def read_trace(self) -> DataFrame:
         return self.read().select(*TRACE_COLUMNS)
 
+    def set_aside(self) -> list[str]:
+        """Folders beside the history in which runs have left date folders."""
+        folders = [f"{self.runs}/{run}/{kind}" for run in self.fs.list_dirs(self.runs) for kind in ("next", "superseded")]
+        return [f for f in folders if any(d.startswith(f"{PARTITION}=") for d in self.fs.list_dirs(f))]
+
     def dates(self) -> list[str]:
         return sorted(d for d in self.fs.list_dirs(self.root) if d.startswith(f"{PARTITION}="))
 
+    # -- erased users -----------------------------------------------------------------------
+
+    def erased_users(self) -> DataFrame | None:
+        """USER_ID of all users erased so far; None if there never was one."""
+        return self.spark.read.schema("USER_ID bigint").parquet(self.erased) if self.fs.exists(self.erased) else None
+
+    def remember_erased(self, users: DataFrame) -> None:
+        """Add ``users`` (USER_ID) to those that :meth:`without_erased` leaves out from now on."""
+        new = self.without_erased(users.select("USER_ID").where("USER_ID is not null").distinct())
+        new.write.mode("append").parquet(self.erased)
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased users."""
+        erased = self.erased_users()
+        return rows if erased is None else rows.join(erased, rows["USER_ID"] == erased["USER_ID"], "left_anti")
+
     # -- writing ----------------------------------------------------------------------------
 
     def first_load(self, batch: DataFrame) -> None:
@@ -120,7 +145,7 @@ class HistoryStore:
         """
         if self.exists():
             raise HistoryExistsError(f"a history already exists at {self.root}")
-        run = self._new_run()
+        run = self.new_run()
         target = f"{run}/next"
         write_partitioned(batch, target)
         if self.exists():
@@ -147,7 +172,7 @@ class HistoryStore:
             self.fs.touch(f"{run}/_DONE")
         return restored
 
-    def _new_run(self) -> str:
+    def new_run(self) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         run = f"{self.runs}/{stamp}-{uuid.uuid4().hex[:12]}"
         self.fs.mkdirs(run)
@@ -155,14 +180,17 @@ class HistoryStore:
 
     def begin_replace(self, rows: DataFrame) -> "PendingSwitch":
         """Write the new rows of the dates they cover beside the history (nothing switched yet)."""
-        run = self._new_run()
+        run = self.new_run()
         write_partitioned(rows, f"{run}/next")
         return PendingSwitch(self, run)
 
-    def replace_dates(self, rows: DataFrame) -> list[str]:
-        """Replace the date folders that ``rows`` cover by ``rows``; other dates stay as they are."""
+    def replace_dates(self, rows: DataFrame, dates: Iterable[dt.date] = ()) -> list[str]:
+        """Replace the date folders that ``rows`` cover by ``rows``; other dates stay as they are.
+
+        Of the given ``dates``, those without a row in ``rows`` leave the history.
+        """
         pending = self.begin_replace(rows)
-        return pending.switch()
+        return pending.switch(sorted({*pending.parts(), *map(_partition_dir, dates)}))
 
 
 class PendingSwitch:
@@ -189,14 +217,22 @@ class PendingSwitch:
     def start(self) -> None:
         self.store.fs.touch(f"{self.run}/_SWITCHING")
 
+    def switch_part(self, part: str) -> None:
+        """Both halves. A part without a new folder only moves aside: its date has no rows left."""
+        self.move_aside(part)
+        if self.store.fs.exists(f"{self.run}/next/{part}"):
+            self.move_in(part)
+
+    def finish(self) -> None:
+        self.store.fs.touch(f"{self.run}/_DONE")
+
     def switch(self, parts: Iterable[str] | None = None) -> list[str]:
         """Switch ``parts`` (default: all new date folders) and mark the run done."""
         todo = list(parts) if parts is not None else self.parts()
         self.start()
         for part in todo:
-            self.move_aside(part)
-            self.move_in(part)
-        self.store.fs.touch(f"{self.run}/_DONE")
+            self.switch_part(part)
+        self.finish()
         return todo
 
 

@@ -32,15 +32,15 @@ def upsert_staged(spark: SparkSession, staging_dir: str, history_root: str) -> R
     """Fold the staged batch into the history at ``history_root``.
 
     Restores anything a stopped run left aside, rejects a batch with a repeated non-null key
-    before touching the history, creates the history when there is none, and otherwise rewrites
-    only the dates the batch touches: their history rows are read by partition pruning, upserted
+    before touching the history, leaves out users that were erased from it, creates the history
+    when there is none, and otherwise rewrites only the dates the batch touches: their history rows are read by partition pruning, upserted
     with the batch rows of those dates, written beside the history and switched in.
     """
     store = HistoryStore(spark, history_root)
     restored = store.recover()
     if restored:
         log.warning("restored %s left aside by a stopped run", ", ".join(restored))
-    batch = spark.read.schema(TRACE).parquet(staging_dir)
+    batch = store.without_erased(spark.read.schema(TRACE).parquet(staging_dir))
     dates, most_rows_per_key = batch_profile(batch)
     if most_rows_per_key > 1:
         raise DuplicateKeyError("the batch repeats a non-null (USER_ID, START_TIME_LOCAL) key")
@@ -74,7 +74,8 @@ def refresh(
     the merge: the upsert reads the batch more than once and always reads it from files.
     """
     window = time_window(since, until) if since is not None or until is not None else None
-    rows = stage(trace(feeds, pick=pick, salt=salt, boundary=boundary, time_filter=window), staging_dir)
+    batch = trace(feeds, pick=pick, salt=salt, boundary=boundary, time_filter=window)
+    rows = stage(HistoryStore(spark, history_root).without_erased(batch), staging_dir)
     log.info("staged %d trace rows to %s", rows, staging_dir)
     result = upsert_staged(spark, staging_dir, history_root)
     return RefreshResult(rows, result.dates_rewritten, result.restored, result.first_load, result.preview)

@@ -232,7 +232,7 @@ select FEED, ISSUE, count(*) as ROWS from (
 _FIRST_SESSIONS_SQL = """
 select * exclude (rn) from (
   select *, row_number() over (partition by session_id order by loaded_at asc nulls last, start_time_local asc nulls last,
-         loc_fk asc nulls last, imsi_fk asc nulls last, apn asc nulls last, bytes_up asc nulls last, bytes_down asc nulls last) as rn
+         loc_fk asc nulls last, imsi_fk asc nulls last, bytes_up asc nulls last, bytes_down asc nulls last, apn asc nulls last) as rn
   from up_sessions
 ) x where rn = 1"""
 

@@ -145,10 +145,10 @@ def history_upsert_stream(
     log = trace_log(log_dir)
 
     def apply(df: DataFrame, batch_id: int) -> None:
-        log.write(df, batch_id)
         spark = df.sparkSession
-        batch = spark.read.schema(TRACE).parquet(f"{log.path}/batch_id={batch_id}")
         store = HistoryStore(spark, history_root)
+        log.write(store.without_erased(df), batch_id)
+        batch = spark.read.schema(TRACE).parquet(f"{log.path}/batch_id={batch_id}")
         store.recover()
         dates = touched_dates(batch)
         if not dates:

@@ -8,7 +8,7 @@ import pytest
 
 from celltrace.operators import feeds as feed_ops
 from celltrace.operators import trace as trace_ops
-from celltrace.plans import analytics, extracts, history_jobs, reports
+from celltrace.plans import analytics, extracts, history_jobs, privacy, reports
 
 TRACE = trace_ops.TRACE_SQL
 
@@ -34,6 +34,10 @@ CASES = {
     "merge_key_match": (history_jobs.merge_key_match, history_jobs.merge_key_match_sql(TRACE)),
     "history_key_duplicates": (history_jobs.history_key_duplicates, history_jobs.HISTORY_KEY_DUPLICATES_SQL),
     "weekly_history_growth": (history_jobs.weekly_history_growth, history_jobs.weekly_history_growth_sql(TRACE)),
+    "exposure_spread": (analytics.exposure_spread, analytics.EXPOSURE_SPREAD_SQL),
+    "subscriber_erasure": (privacy.subscriber_erasure, privacy.subscriber_erasure_sql(TRACE)),
+    "history_rekey": (privacy.history_rekey, privacy.HISTORY_REKEY_SQL),
+    "research_release": (privacy.research_release, privacy.research_release_sql(TRACE)),
     "late_arrival_trace_revisions": (
         history_jobs.late_arrival_trace_revisions,
         history_jobs.late_arrival_trace_revisions_sql(TRACE),
@@ -83,3 +87,16 @@ def test_query_matches_sql(spark, source, name):
     assert got == want
     cols = [d[0] for d in con.execute(f"select * from ({sql}) q limit 0").description]
     assert df.columns == cols
+
+
+def test_bytes_decide_between_copies_of_a_session_before_the_access_point(spark):
+    """Two made-up deliveries of one session differ in access point and bytes only."""
+    import datetime as dt
+
+    from celltrace.operators.quality import first_sessions
+    from celltrace.sources.feeds import FEED_UP, Feed
+    from celltrace.sources.schemas import TABLE_SCHEMAS
+
+    t = dt.datetime(2024, 1, 1)
+    facts = spark.createDataFrame([(1, 2, 3, t, None, None, 9, 9, t, "a"), (1, 2, 3, t, None, None, 5, 9, t, "b")], TABLE_SCHEMAS["up_sessions"])
+    assert [r.bytes_up for r in first_sessions(Feed(spec=FEED_UP, facts=facts, cells=None, subscribers=None)).collect()] == [5]

@@ -118,3 +118,13 @@ def test_hot_subscriber_join_is_split(spark):
 def test_long_chain_is_one_component(spark):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.COMPONENT_ID for r in connected_components(edges).collect()} == {0}
+
+
+def test_clean_trace_of_empty_feeds(spark, scratch):
+    from celltrace.plans.analytics import clean_trace
+    from celltrace.sources.schemas import TABLE_SCHEMAS, TRACE
+
+    for table, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{table}.parquet")
+    empty = clean_trace(spark, scratch)
+    assert empty.columns == TRACE.fieldNames() and empty.count() == 0
