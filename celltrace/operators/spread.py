@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from celltrace.plans.workspace import ensure_checkpoint_dir
+from celltrace.plans.workspace import materialized
 
 PLACE = ["START_TIME_LOCAL", "LATITUDE", "_lon", "_no_lon"]
 
@@ -39,11 +39,10 @@ def exposure(trace: DataFrame, seed: int | None = None) -> DataFrame:
     slot up to the old one. So each of a user's meetings is followed once however many rounds there
     are, and a busy place sends one row per user, not one per pair.
     """
-    ensure_checkpoint_dir(trace.sparkSession)
     seed = most_seen_user(trace) if seed is None else seed
     first = trace.where(F.col("USER_ID") == F.lit(seed)).groupBy("USER_ID").agg(F.min("START_TIME_LOCAL").alias("EXPOSED_AT"))
-    meetings = _meetings(trace).checkpoint()
-    exposed = first.checkpoint()
+    meetings = materialized(_meetings(trace), "meetings")
+    exposed = materialized(first, "exposed")
     # The seed passes on in its first slot already; all others only after theirs.
     news = exposed.select("USER_ID", (F.col("EXPOSED_AT") - F.expr("INTERVAL 1 SECOND")).alias("_after"), F.lit(None).cast("timestamp_ntz").alias("_until"))
     while not news.isEmpty():
@@ -51,7 +50,7 @@ def exposure(trace: DataFrame, seed: int | None = None) -> DataFrame:
         passing = meetings.join(news, "USER_ID").where((slot > F.col("_after")) & (F.col("_until").isNull() | (slot <= F.col("_until"))))
         met = meetings.join(passing.select(*PLACE).distinct(), PLACE).groupBy("USER_ID").agg(F.min("START_TIME_LOCAL").alias("_met"))
         both = exposed.join(met, "USER_ID", "full_outer")
-        exposed = both.select("USER_ID", F.least("EXPOSED_AT", "_met").alias("EXPOSED_AT"), F.col("EXPOSED_AT").alias("_before")).checkpoint()
+        exposed = materialized(both.select("USER_ID", F.least("EXPOSED_AT", "_met").alias("EXPOSED_AT"), F.col("EXPOSED_AT").alias("_before")), "exposed")
         news = exposed.where(F.col("_before").isNull() | (F.col("EXPOSED_AT") < F.col("_before"))).select(
             "USER_ID", F.col("EXPOSED_AT").alias("_after"), F.col("_before").alias("_until")
         )

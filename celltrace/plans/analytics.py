@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.functions import pseudonym
-from celltrace.operators import colocation, gravity, sketches, spread
+from celltrace.operators import colocation, gravity, hotspots, routes, sketches, spread
 from celltrace.operators import mobility as m
 from celltrace.operators.feeds import OBSERVATIONS_SQL, observations
 from celltrace.operators.panel import flagged_jumps, hourly_positions
@@ -14,6 +14,8 @@ from celltrace.operators.quality import subscriber_types
 from celltrace.operators.reidentification import unicity
 from celltrace.operators.similarity import similar_users
 from celltrace.operators.trace import TRACE_SQL, slot_contention, trace
+from celltrace.operators.trips import TRIPS_SQL
+from celltrace.operators.trips import trips as trips_between_stops
 from celltrace.plans.export import write_counted
 from celltrace.plans.workspace import new_run_dir
 from celltrace.sources.schemas import TRACE
@@ -133,6 +135,21 @@ def gravity_model_fit(spark: SparkSession, source_dir: str) -> DataFrame:
     return gravity.fit(gravity.flows(_written_trace(spark, source_dir, "gravity_model_fit")))
 
 
+def presence_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grid cells around which far more people gather in an hour of the day than chance explains."""
+    return hotspots.hotspots(_trace(spark, source_dir))
+
+
+def trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's trips between stops, with the points passed and the length of the way."""
+    return trips_between_stops(_trace(spark, source_dir))
+
+
+def frequent_routes(spark: SparkSession, source_dir: str, min_users: int = 5) -> DataFrame:
+    """Sequences of locations that at least ``min_users`` users pass in the same order."""
+    return routes.frequent_routes(_trace(spark, source_dir), min_users)
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 _T = f"({TRACE_SQL}) t"
@@ -318,3 +335,9 @@ def trace_unicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return unicity(_trace(spark, source_dir))
 
 EXPOSURE_SPREAD_SQL = spread.EXPOSURE_SQL.format(trace=TRACE_SQL)
+
+PRESENCE_HOTSPOTS_SQL = hotspots.HOTSPOTS_SQL.format(trace=TRACE_SQL)
+
+TRIPS_SQL = TRIPS_SQL.format(stays=STAY_SEGMENTS_SQL, trace=TRACE_SQL)
+
+FREQUENT_ROUTES_SQL = routes.FREQUENT_ROUTES_SQL.format(trace=TRACE_SQL)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from celltrace.functions import time_window
 from celltrace.operators import history as hist
+from celltrace.operators import versions
 from celltrace.operators.trace import trace
 from celltrace.plans.export import stage
 from celltrace.plans.history_store import HistoryStore, write_partitioned
@@ -120,6 +121,21 @@ def weekly_history_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.weekly_growth(read_history_table(spark, source_dir), after)
 
 
+def history_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history with the versions that hold each row, after the upserts of two staged weeks.
+
+    Each version is written to a table of its own; ``operators.versions.as_of_version`` gives back any.
+    """
+    run = new_run_dir(spark, "history_versions")
+    table = versions.first_version(read_history_table(spark, source_dir))
+    for version, name in enumerate(("staged_trace", "staged_trace_rerun"), 1):
+        table.write.parquet(f"{run}/version-{version - 1}")
+        batch = read_table(spark, source_dir, name, TRACE_HISTORY).toDF(*TRACE.fieldNames())
+        table = versions.next_version(spark.read.schema(table.schema).parquet(f"{run}/version-{version - 1}"), batch, version)
+    table.write.parquet(f"{run}/version-{version}")
+    return spark.read.schema(table.schema).parquet(f"{run}/version-{version}")
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 def _upsert_sql(batch_sql: str) -> str:
@@ -230,3 +246,5 @@ select coalesce(o.USER_ID, n.USER_ID) as USER_ID, coalesce(o.START_TIME_LOCAL, n
 from o full outer join n on o.USER_ID = n.USER_ID and o.START_TIME_LOCAL = n.START_TIME_LOCAL
 where o.USER_ID is null or n.USER_ID is null
    or not (o.LATITUDE is not distinct from n.LATITUDE and o.LONGITUDE is not distinct from n.LONGITUDE)"""
+
+HISTORY_VERSIONS_SQL = versions.HISTORY_VERSIONS_SQL

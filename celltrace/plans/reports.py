@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from celltrace.operators import cells, contracts, outages
 from celltrace.operators import quality as q
 from celltrace.operators.feeds import OBSERVATIONS_SQL
 from celltrace.plans.workspace import new_run_dir
@@ -87,6 +90,24 @@ def handover_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return q.handovers(read_feeds(spark, source_dir))
 
 
+def record_subscriber_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each record's subscriber type at the time it was made, from the subscriber tables' dated rows."""
+    feeds = read_feeds(spark, source_dir)
+    return contracts.record_types(q.first_deliveries(feeds), contracts.contract_versions(feeds))
+
+
+def silent_cells(
+    spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2026, 3, 16), until: dt.datetime = dt.datetime(2026, 4, 13), min_missed: float = 5
+) -> DataFrame:
+    """Times in which a cell had no records although it usually has some."""
+    return outages.outages(q.all_records(read_feeds(spark, source_dir)), since, until, min_missed)
+
+
+def cell_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One position for every cell, mended from its site where its own rows lack it or disagree."""
+    return cells.cell_positions(read_feeds(spark, source_dir))
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 def _records_sql(s: FeedSpec, extra: str = "") -> str:
@@ -312,3 +333,12 @@ b as (select *, sum(new_burst) over (partition by imsi_fk order by start_time_lo
 select imsi_fk as IMSI_FK, min(start_time_local) as SESSION_START, max(start_time_local) as SESSION_END,
        count(*) as RECORDS, sum(bytes_up)::bigint as BYTES_UP, sum(bytes_down)::bigint as BYTES_DOWN
 from b group by imsi_fk, burst"""
+
+RECORD_SUBSCRIBER_TYPE_SQL = contracts.RECORD_TYPES_SQL.format(records=RECORD_REDELIVERY_DEDUP_SQL)
+
+SILENT_CELLS_SQL = outages.OUTAGES_SQL.format(
+    hours=f"""select FEED, CELL_KEY, date_trunc('hour', START_TIME_LOCAL) as HOUR_START, count(distinct RECORD_ID) as RECORDS
+  from ({_all_records_sql()}) r where CELL_KEY is not null and START_TIME_LOCAL is not null group by all"""
+)
+
+CELL_POSITIONS_SQL = cells.CELL_POSITIONS_SQL

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,6 +29,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/celltrace/{job}-{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for jobs that work in rounds.
+
+    This cuts the lineage, and the plans that follow know the table's real size. A checkpoint keeps the
+    size that Spark guessed; over many rounds of joins such guesses grow until planning runs out of memory.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder."""
     if not spark.sparkContext.getCheckpointDir():

@@ -34,6 +34,7 @@ CASES = {
     "merge_key_match": (history_jobs.merge_key_match, history_jobs.merge_key_match_sql(TRACE)),
     "history_key_duplicates": (history_jobs.history_key_duplicates, history_jobs.HISTORY_KEY_DUPLICATES_SQL),
     "weekly_history_growth": (history_jobs.weekly_history_growth, history_jobs.weekly_history_growth_sql(TRACE)),
+    "history_versions": (history_jobs.history_versions, history_jobs.HISTORY_VERSIONS_SQL),
     "exposure_spread": (analytics.exposure_spread, analytics.EXPOSURE_SPREAD_SQL),
     "subscriber_erasure": (privacy.subscriber_erasure, privacy.subscriber_erasure_sql(TRACE)),
     "history_rekey": (privacy.history_rekey, privacy.HISTORY_REKEY_SQL),
@@ -48,7 +49,7 @@ for _name in [
     "duplicate_record_report", "cell_dimension_conflicts", "cross_feed_cell_conflicts", "late_arrival_report",
     "record_redelivery_dedup", "transaction_type_profile", "heavy_hitter_subscribers", "implausible_time_records",
     "apn_usage_profile", "subscriber_latest_version", "anomalous_subscriber_days", "cell_usage_per_feed",
-    "data_volume_per_location_hour", "handover_pairs",
+    "data_volume_per_location_hour", "handover_pairs", "record_subscriber_type", "silent_cells", "cell_positions",
 ]:
     CASES[_name] = (getattr(reports, _name), getattr(reports, f"{_name.upper()}_SQL"))
 for _name in [
@@ -56,7 +57,8 @@ for _name in [
     "origin_destination_flows", "location_transition_model", "stay_segments", "top_locations_per_user",
     "busiest_locations_top_k", "location_entropy", "trace_gap_report", "daily_trace_completeness",
     "k_anonymity_check", "generalized_trace", "sampled_user_trace", "user_feed_mix",
-    "subscriber_type_mix_per_location", "co_location_pairs", "co_location_components",
+    "subscriber_type_mix_per_location", "co_location_pairs", "co_location_components", "presence_hotspots", "trips",
+    "frequent_routes",
 ]:
     CASES[_name] = (getattr(analytics, _name), getattr(analytics, f"{_name.upper()}_SQL"))
 

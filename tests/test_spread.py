@@ -60,3 +60,9 @@ def test_later_rounds_can_find_an_earlier_exposure(spark):
 
 def test_unknown_seed_and_empty_trace(spark):
     assert run(spark, [(1, S0, 45.0, 9.0)], 2) == [] == run(spark, [])
+
+
+def test_chains_of_any_length(spark):
+    """Forty users, each of whom meets only the next."""
+    rows = [(u + side, slot(u), 45.0, float(u)) for u in range(39) for side in (0, 1)]
+    assert run(spark, rows, 0) == [(0, slot(0))] + [(u + 1, slot(u)) for u in range(39)]
