@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from celltrace.llm import bpe, fingerprints, language, line_dedup, packing, page_text, quality, simhash, token_files, topk, toxicity, whitening
+from celltrace.llm.common import sample_per_class
 from celltrace.llm.tokens import read_text
 from celltrace.plans.workspace import new_run_dir
 
@@ -72,9 +73,18 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
+    """Texts of about ``rows_per_class`` labelled documents of each class.
+
+    They are chosen from the labels alone and sent to the texts, so no text is shuffled to learn from it.
+    """
+    chosen = sample_per_class(labels.select("doc_id", label), label, "doc_id", rows_per_class)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def _quality_model(docs: DataFrame, labels: DataFrame) -> quality.RuleModel:
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return quality.fit(labelled.where(fold(3) != 1))
+    labels = labels.where(fold(3) != 1).withColumnRenamed("quality", "label")
+    return quality.fit(_labelled(docs, labels, "label", 5000), rows_per_class=5000)
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,8 +98,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability of each kind of abuse and of toxicity for every document."""
     docs = read(spark, source_dir, "documents")
-    labelled = docs.select("doc_id", "text").join(read(spark, source_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    chain = toxicity.fit(toxicity.with_kinds(labelled.where(F.col("toxic").isNotNull())), [*toxicity.KINDS, "toxic"])
+    labelled = _labelled(docs, read(spark, source_dir, "labels"), "toxic", 3000)
+    chain = toxicity.fit(toxicity.with_kinds(labelled), [*toxicity.KINDS, "toxic"], rows_per_class=3000)
     scored = chain.transform(docs, ["doc_id"])
     return scored.withColumnRenamed("toxic", "toxicity").withColumn("toxic", (F.col("toxicity") >= 0.5).cast("int"))
 
