@@ -11,6 +11,7 @@ from celltrace.operators import mobility as m
 from celltrace.operators.feeds import OBSERVATIONS_SQL, observations
 from celltrace.operators.panel import flagged_jumps, hourly_positions
 from celltrace.operators.quality import subscriber_types
+from celltrace.operators.regions import functional_regions as regions_of_moves
 from celltrace.operators.reidentification import unicity
 from celltrace.operators.similarity import similar_users
 from celltrace.operators.trace import TRACE_SQL, slot_contention, trace
@@ -150,6 +151,11 @@ def frequent_routes(spark: SparkSession, source_dir: str, min_users: int = 5) ->
     return routes.frequent_routes(_trace(spark, source_dir), min_users)
 
 
+def functional_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The regions within which people move far more than between them, location by location."""
+    return regions_of_moves(_trace(spark, source_dir))
+
+
 # --- DuckDB statements of the same results -------------------------------------------------
 
 _T = f"({TRACE_SQL}) t"
