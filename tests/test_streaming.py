@@ -1,6 +1,7 @@
 """Streaming jobs over made-up arrivals: after a stop and a resume the sinks equal the batch results."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,16 @@ def test_stream_results_survive_restart(spark, landing):
     # The late record moved subscriber 1's first slot from cell 2 to the rarer cell 3.
     late = [r for r in jobs.read_trace(spark, f"{root}/trace").collect() if r.START_TIME_LOCAL == T0]
     assert {(r.LATITUDE, r.LONGITUDE) for r in late} == {(46.0, None)}
+
+
+def test_stream_state_is_built_in_and_on_disk(spark, landing):
+    """Slots are picked without a Python call per slot, and state doesn't have to fit in memory."""
+    root, dims = landing
+    _arrive(spark, root, FIRST)
+    feeds = read_feed_streams(spark, f"{root}/landing", dims)
+    assert "InPandas" not in jobs.slot_picks(feeds)._jdf.queryExecution().logical().toString()
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.run(jobs.trace_stream(feeds, f"{root}/trace", f"{root}/cp", state_partitions=2))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    state = [f for _, _, files in os.walk(f"{root}/cp/state") for f in files]
+    assert any(f.endswith(".changelog") for f in state) and not any(f.endswith(".delta") for f in state)
