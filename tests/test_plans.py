@@ -24,6 +24,12 @@ def test_trace_plan_has_no_python_or_cartesian(spark, data_dir):
     assert len(exchanges) == 1
 
 
+def test_trace_holds_one_sort_and_no_hash_table_after_its_shuffle(spark, data_dir):
+    plan = _plan(trace(read_feeds(spark, os.path.join(data_dir, "sf0.001"))))
+    after = plan.split("Exchange hashpartitioning(USER_ID")[0]
+    assert after.count("+- Sort [") == 1 and "HashAggregate" not in after
+
+
 def test_window_bounds_reach_the_scan(spark, data_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     df = extracts.incremental_trace_window(spark, os.path.join(data_dir, "sf0.001"))
