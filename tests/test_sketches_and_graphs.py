@@ -31,6 +31,12 @@ def test_approx_presence_close_to_exact(small):
     assert close >= 0.95 * len(approx)
 
 
+def test_many_presence_sketches_are_not_held_at_full_size(small):
+    """HyperLogLog++ keeps hundreds of longs for each group in a hash table, even for one user."""
+    plan = sketches.approx_hourly_presence(small[0])._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
 def test_approx_daily_users_within_two_percent(small):
     _, obs = small
     exact = {
