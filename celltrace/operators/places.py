@@ -1,82 +1,60 @@
 """Significant places: each user's stay locations clustered by spatial density.
 
 Stay locations closer than ``eps_km`` are linked, and linked locations form one place
-(single-linkage density clustering, DBSCAN with one point per core). Clustering runs per user
-with ``applyInPandas``: a user's distinct stay locations are bounded by the cells of the network,
-so one group stays small, and Spark spreads users over tasks. A location without a longitude has
-no distance to others and is a place of its own.
+(single-linkage density clustering, DBSCAN with one point per core). Only the linking is a Python
+function, over the distinct stay locations of each user, which are bounded by the cells of the
+network; it takes many users in one call. A location without a longitude has no distance to others
+and is a place of its own.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from celltrace.functions.geo import EARTH_RADIUS_KM
 
-PLACE_SCHEMA = (
-    "USER_ID bigint, PLACE_ID int, LATITUDE double, LONGITUDE double, STAYS bigint, SLOTS bigint, LOCATIONS bigint"
-)
-
 
 def _components(lat: np.ndarray, lon: np.ndarray, eps_km: float) -> np.ndarray:
-    n = len(lat)
-    parent = np.arange(n)
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
+    """For each location the index of the first one it is linked with, over any number of links."""
     phi, lmb = np.radians(lat), np.radians(lon)
-    for i in range(n):
-        a = np.sin((phi[i + 1 :] - phi[i]) / 2) ** 2 + np.cos(phi[i]) * np.cos(phi[i + 1 :]) * np.sin((lmb[i + 1 :] - lmb[i]) / 2) ** 2
-        close = np.nonzero(2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, a))) <= eps_km)[0] + i + 1
-        for j in close:
-            ri, rj = find(i), find(int(j))
-            if ri != rj:
-                parent[max(ri, rj)] = min(ri, rj)
-    return np.array([find(i) for i in range(n)])
-
-
-def _cluster_user(eps_km: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        known = pdf[pdf.LONGITUDE.notna()].reset_index(drop=True)
-        unknown = pdf[pdf.LONGITUDE.isna()].reset_index(drop=True)
-        labels = _components(known.LATITUDE.to_numpy(), known.LONGITUDE.to_numpy(), eps_km) if len(known) else []
-        known = known.assign(_place=labels)
-        unknown = unknown.assign(_place=np.arange(len(unknown)) + len(known) + 1_000_000)
-        both = pd.concat([known, unknown], ignore_index=True)
-        w = both.SLOTS.astype("float64")
-        both = both.assign(_wlat=both.LATITUDE * w, _wlon=both.LONGITUDE * w, _w=w)
-        g = both.groupby("_place", sort=False).agg(
-            _wlat=("_wlat", "sum"), _wlon=("_wlon", "sum"), _w=("_w", "sum"),
-            STAYS=("STAYS", "sum"), SLOTS=("SLOTS", "sum"), LOCATIONS=("LATITUDE", "size"),
-            _has_lon=("LONGITUDE", "count"),
-        )
-        out = pd.DataFrame(
-            {
-                "USER_ID": pdf.USER_ID.iloc[0],
-                "LATITUDE": g._wlat / g._w,
-                "LONGITUDE": np.where(g._has_lon > 0, g._wlon / g._w, np.nan),
-                "STAYS": g.STAYS.astype("int64"),
-                "SLOTS": g.SLOTS.astype("int64"),
-                "LOCATIONS": g.LOCATIONS.astype("int64"),
-            }
-        ).sort_values(["SLOTS", "LATITUDE"], ascending=[False, True], kind="mergesort")
-        out.insert(1, "PLACE_ID", np.arange(1, len(out) + 1, dtype="int32"))
-        out["LONGITUDE"] = out["LONGITUDE"].astype("float64")
-        return out.where(out.notna(), None) if out.LONGITUDE.isna().any() else out
-
-    return run
+    found = np.full(len(lat), -1, dtype="int32")
+    for first in range(len(lat)):
+        if found[first] >= 0:
+            continue
+        found[first] = first
+        reached = [first]
+        while reached:
+            i = reached.pop()
+            rest = np.nonzero(found < 0)[0]
+            a = np.sin((phi[rest] - phi[i]) / 2) ** 2 + np.cos(phi[i]) * np.cos(phi[rest]) * np.sin((lmb[rest] - lmb[i]) / 2) ** 2
+            close = rest[2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(1.0, a))) <= eps_km]
+            found[close] = first
+            reached.extend(close)
+    return found
 
 
 def stay_places(stays: DataFrame, eps_km: float = 0.5) -> DataFrame:
     """Places per user from stay segments (USER_ID, LATITUDE, LONGITUDE, SLOTS per stay)."""
+
+    @F.pandas_udf("array<int>")
+    def places(lat: pd.Series, lon: pd.Series) -> pd.Series:
+        return pd.Series([_components(np.asarray(a, "float64"), np.asarray(b, "float64"), eps_km) for a, b in zip(lat, lon)], dtype="object")
+
     per_location = stays.groupBy("USER_ID", "LATITUDE", "LONGITUDE").agg(
         F.count(F.lit(1)).alias("STAYS"), F.sum("SLOTS").cast("bigint").alias("SLOTS")
     )
-    return per_location.groupBy("USER_ID").applyInPandas(_cluster_user(eps_km), PLACE_SCHEMA)
+    users = per_location.groupBy("USER_ID").agg(F.sort_array(F.collect_list(F.struct("LATITUDE", "LONGITUDE", "STAYS", "SLOTS"))).alias("at"))
+    users = users.select("USER_ID", "at", places("at.LATITUDE", "at.LONGITUDE").alias("place"))
+    located = users.select("USER_ID", F.explode(F.arrays_zip("at", "place")).alias("_l")).select("USER_ID", "_l.place", "_l.at.*")
+    found = located.groupBy("USER_ID", "place").agg(
+        (F.sum(F.col("LATITUDE") * F.col("SLOTS")) / F.sum("SLOTS")).alias("LATITUDE"),
+        (F.sum(F.col("LONGITUDE") * F.col("SLOTS")) / F.sum("SLOTS")).alias("LONGITUDE"),
+        F.sum("STAYS").alias("STAYS"),
+        F.sum("SLOTS").alias("SLOTS"),
+        F.count(F.lit(1)).cast("bigint").alias("LOCATIONS"),
+    )
+    order = Window.partitionBy("USER_ID").orderBy(F.desc("SLOTS"), F.asc("LATITUDE"), F.asc_nulls_last("LONGITUDE"))
+    return found.select("USER_ID", F.row_number().over(order).alias("PLACE_ID"), "LATITUDE", "LONGITUDE", "STAYS", "SLOTS", "LOCATIONS")

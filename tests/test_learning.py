@@ -65,6 +65,15 @@ def test_places_merge_close_locations_only(spark):
     assert got[1][3] is None
 
 
+def test_places_link_over_chains_and_many_users_share_a_call(spark):
+    # Made-up stays: a chain of cells 400 m apart, in no order, so its ends meet only over the others.
+    chain = [45.0 + 0.0036 * i for i in (5, 0, 3, 1, 4, 2)]
+    stays = spark.createDataFrame([(u, lat, 9.0, 1) for u in range(20) for lat in chain], "USER_ID bigint, LATITUDE double, LONGITUDE double, SLOTS bigint")
+    places = stay_places(stays, eps_km=0.5)
+    assert "GroupsInPandas" not in places._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.USER_ID, r.PLACE_ID, r.LOCATIONS) for r in places.collect()) == [(u, 1, 6) for u in range(20)]
+
+
 def test_watermark_drops_match_brute_force(spark, data_dir):
     feeds = read_feeds(spark, os.path.join(data_dir, "sf0.001"))
     got = {(r.FEED, r.RECORD_ID, r.LOADED_AT) for r in dropped_by_watermark(feeds, 60).collect()}
