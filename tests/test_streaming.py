@@ -106,3 +106,13 @@ def test_stream_state_is_built_in_and_on_disk(spark, landing):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
     state = [f for _, _, files in os.walk(f"{root}/cp/state") for f in files]
     assert any(f.endswith(".changelog") for f in state) and not any(f.endswith(".delta") for f in state)
+
+
+def test_stream_state_is_not_counted(spark, landing):
+    """A count of the state's rows costs another lookup for every row written to it."""
+    root, dims = landing
+    _arrive(spark, root, FIRST)
+    query = jobs.trace_stream(read_feed_streams(spark, f"{root}/landing", dims, work_dir=f"{root}/work"), f"{root}/trace", f"{root}/cp", state_partitions=2)
+    jobs.run(query)
+    assert jobs.read_trace(spark, f"{root}/trace").count() == 3
+    assert all(p["stateOperators"][0]["numRowsTotal"] == 0 for p in query.recentProgress)
