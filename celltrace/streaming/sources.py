@@ -9,6 +9,7 @@ checkpoint, so a restarted query neither skips nor repeats a file.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -43,8 +44,8 @@ def read_feed_streams(
     only reads two small deduplicated tables instead of deduplicating and hashing the whole
     subscriber table again.
     """
-    feeds = []
-    for spec in specs:
+
+    def feed(spec) -> Feed:
         cells = read_table(spark, dims_dir, spec.cells)
         subscribers = read_table(spark, dims_dir, spec.subscribers)
         pseudonyms = None
@@ -56,13 +57,14 @@ def read_feed_streams(
             subscriber_pseudonyms(base, salt).write.mode("overwrite").parquet(ids_path)
             cells = spark.read.parquet(cells_path)
             pseudonyms = spark.read.parquet(ids_path)
-        feeds.append(
-            Feed(
-                spec=spec,
-                facts=fact_stream(spark, landing_dir, spec.facts, max_files_per_trigger),
-                cells=cells,
-                subscribers=subscribers,
-                pseudonyms=pseudonyms,
-            )
+        return Feed(
+            spec=spec,
+            facts=fact_stream(spark, landing_dir, spec.facts, max_files_per_trigger),
+            cells=cells,
+            subscribers=subscribers,
+            pseudonyms=pseudonyms,
         )
-    return feeds
+
+    # The tables are small, so the feeds are prepared side by side.
+    with ThreadPoolExecutor(len(specs)) as pool:
+        return list(pool.map(feed, specs))
